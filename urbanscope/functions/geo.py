@@ -37,42 +37,83 @@ def _as_col(x) -> Column:
     return F.lit(float(x))
 
 
-def _ecef(lat: Column, lng: Column):
-    phi, lam = F.radians(lat), F.radians(lng)
+def _let(value: Column, body) -> Column:
+    """Bind ``value`` to a lambda variable and evaluate ``body`` on it.
+
+    Each intermediate quantity of the formula is used several times; binding
+    it once keeps the expression linear in size instead of copying whole
+    subtrees, which matters when the optimizer moves the distance into filter
+    and join conditions.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _ecef(phi: Column, lam: Column):
     sin_phi = F.sin(phi)
     n = WGS84_A_KM / F.sqrt(1 - WGS84_E2 * sin_phi * sin_phi)
     return (n * F.cos(phi) * F.cos(lam), n * F.cos(phi) * F.sin(lam),
             n * (1 - WGS84_E2) * sin_phi)
 
 
-def geodesic_km(lat1, lng1, lat2, lng2) -> Column:
-    """The geodesic distance in km between two points, as one column.
+def _chord_and_frame(p: Column) -> Column:
+    x1, y1, z1 = _ecef(p["phi1"], p["lam1"])
+    x2, y2, z2 = _ecef(p["phi2"], p["lam2"])
+    return F.struct(
+        (x2 - x1).alias("dx"), (y2 - y1).alias("dy"), (z2 - z1).alias("dz"),
+        ((p["phi1"] + p["phi2"]) / 2).alias("phi_m"),
+        ((p["lam1"] + p["lam2"]) / 2).alias("lam_m"),
+    )
 
-    Points are given as column names, columns or numbers (degrees). A null
-    coordinate gives a null distance; equal points give exactly 0, and
-    swapping the points gives the same value.
-    """
-    p1, l1, p2, l2 = (_as_col(v) for v in (lat1, lng1, lat2, lng2))
-    x1, y1, z1 = _ecef(p1, l1)
-    x2, y2, z2 = _ecef(p2, l2)
-    dx, dy, dz = x2 - x1, y2 - y1, z2 - z1
-    chord = F.sqrt(dx * dx + dy * dy + dz * dz)
-    phi_m = F.radians((p1 + p2) / 2)
-    lam_m = F.radians((l1 + l2) / 2)
+
+def _arc(v: Column) -> Column:
+    dx, dy, dz = v["dx"], v["dy"], v["dz"]
+    phi_m, lam_m = v["phi_m"], v["lam_m"]
     # Components of the chord along local east and north at the midpoint give
     # the line's azimuth.
     east = -F.sin(lam_m) * dx + F.cos(lam_m) * dy
     north = (-F.sin(phi_m) * F.cos(lam_m) * dx - F.sin(phi_m) * F.sin(lam_m) * dy
              + F.cos(phi_m) * dz)
-    horiz = east * east + north * north
-    cos2_az = F.when(horiz == 0, F.lit(1.0)).otherwise(north * north / horiz)
     sin_pm = F.sin(phi_m)
-    w = 1 - WGS84_E2 * sin_pm * sin_pm
+    return F.struct(
+        F.sqrt(dx * dx + dy * dy + dz * dz).alias("chord"),
+        (east * east).alias("e2"), (north * north).alias("n2"),
+        (1 - WGS84_E2 * sin_pm * sin_pm).alias("w"),
+    )
+
+
+def _radius(a: Column) -> Column:
+    horiz = a["e2"] + a["n2"]
+    cos2_az = F.when(horiz == 0, F.lit(1.0)).otherwise(a["n2"] / horiz)
+    w = a["w"]
     meridian = WGS84_A_KM * (1 - WGS84_E2) / (w * F.sqrt(w))
     normal = WGS84_A_KM / F.sqrt(w)
-    radius = 1 / (cos2_az / meridian + (1 - cos2_az) / normal)
-    ratio = chord / (2 * radius)
-    return 2 * radius * F.asin(F.when(ratio > 1, F.lit(1.0)).otherwise(ratio))
+    return F.struct(
+        a["chord"].alias("chord"),
+        (1 / (cos2_az / meridian + (1 - cos2_az) / normal)).alias("radius"),
+    )
+
+
+def _distance(r: Column) -> Column:
+    ratio = r["chord"] / (2 * r["radius"])
+    return 2 * r["radius"] * F.asin(F.when(ratio > 1, F.lit(1.0)).otherwise(ratio))
+
+
+def geodesic_km(lat1, lng1, lat2, lng2) -> Column:
+    """The geodesic distance in km between two points, as one column.
+
+    Points are given as column names, columns or numbers (degrees). A null
+    coordinate gives a null distance; equal points give exactly 0, and
+    swapping the points gives the same value.
+    """
+    p1, l1, p2, l2 = (_as_col(v) for v in (lat1, lng1, lat2, lng2))
+    points = F.struct(
+        F.radians(p1).alias("phi1"), F.radians(l1).alias("lam1"),
+        F.radians(p2).alias("phi2"), F.radians(l2).alias("lam2"),
+    )
+    d = _let(points, lambda p: _let(
+        _chord_and_frame(p), lambda v: _let(_arc(v), lambda a: _let(_radius(a), _distance))
+    ))
+    return d.cast("double")
 
 
 def with_geodesic_km(df: DataFrame, out: str, lat1, lng1, lat2, lng2) -> DataFrame:
