@@ -160,3 +160,35 @@ def box_filter(lat: Column, lng: Column, centre_lat: float, centre_lng: float,
     else:
         cond = cond & lng.isNotNull()
     return cond
+
+
+def geodesic_sql(lat1: str, lng1: str, lat2: str, lng2: str, out: str, prefix: str = "_g") -> str:
+    """The same distance as :func:`geodesic_km`, as a DuckDB select-list fragment.
+
+    Each step is a named select item that later items reference (DuckDB
+    resolves aliases defined earlier in the same select list), so reference
+    queries can state a distance in plain SQL. Helper items start with
+    ``prefix``; the distance is named ``out``.
+    """
+    p, a, e2 = prefix, repr(WGS84_A_KM), repr(WGS84_E2)
+    return f"""
+    radians({lat1}) AS {p}_f1, radians({lng1}) AS {p}_l1,
+    radians({lat2}) AS {p}_f2, radians({lng2}) AS {p}_l2,
+    {a} / sqrt(1 - {e2} * sin({p}_f1) * sin({p}_f1)) AS {p}_n1,
+    {a} / sqrt(1 - {e2} * sin({p}_f2) * sin({p}_f2)) AS {p}_n2,
+    {p}_n2 * cos({p}_f2) * cos({p}_l2) - {p}_n1 * cos({p}_f1) * cos({p}_l1) AS {p}_dx,
+    {p}_n2 * cos({p}_f2) * sin({p}_l2) - {p}_n1 * cos({p}_f1) * sin({p}_l1) AS {p}_dy,
+    {p}_n2 * (1 - {e2}) * sin({p}_f2) - {p}_n1 * (1 - {e2}) * sin({p}_f1) AS {p}_dz,
+    ({p}_f1 + {p}_f2) / 2 AS {p}_fm, ({p}_l1 + {p}_l2) / 2 AS {p}_lm,
+    -sin({p}_lm) * {p}_dx + cos({p}_lm) * {p}_dy AS {p}_east,
+    -sin({p}_fm) * cos({p}_lm) * {p}_dx - sin({p}_fm) * sin({p}_lm) * {p}_dy
+        + cos({p}_fm) * {p}_dz AS {p}_north,
+    CASE WHEN {p}_east * {p}_east + {p}_north * {p}_north = 0 THEN 1.0
+         ELSE {p}_north * {p}_north / ({p}_east * {p}_east + {p}_north * {p}_north)
+    END AS {p}_cos2az,
+    1 - {e2} * sin({p}_fm) * sin({p}_fm) AS {p}_w,
+    1 / ({p}_cos2az / ({a} * (1 - {e2}) / ({p}_w * sqrt({p}_w)))
+         + (1 - {p}_cos2az) / ({a} / sqrt({p}_w))) AS {p}_radius,
+    sqrt({p}_dx * {p}_dx + {p}_dy * {p}_dy + {p}_dz * {p}_dz) AS {p}_chord,
+    2 * {p}_radius * asin(CASE WHEN {p}_chord / (2 * {p}_radius) > 1 THEN 1.0
+                              ELSE {p}_chord / (2 * {p}_radius) END) AS {out}"""

@@ -111,10 +111,11 @@ def drop_repeated_venue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_venue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the crawl as CSV and read it back with the crawl's schema."""
+    """Export the crawl as CSV (null and NaN cells empty) and read it back
+    with the crawl's schema."""
     crawl = _crawl(spark, data_dir)
     out = os.path.join(new_work_dir(spark, "scan_venue_csv"), "csv")
-    sinks.write_csv(crawl, out)
+    sinks.write_csv(sinks.nan_as_null(crawl), out)
     return sinks.read_csv(spark, out, crawl.schema)
 
 
