@@ -1,133 +1,127 @@
 """Naive Bayes models of the review count where every distinct count is a class.
 
-Fitting is one aggregation per class over the training rows. The fitted
-model is a single row holding every class (sorted by label) with its
-per-feature parameters; it is broadcast, and each test row finds its best
-class with a fold over that array, so scoring stays on the executors and no
-row-by-class pair table is ever shuffled. The model's size is the number of
-classes times the number of features.
+Fitting is one aggregation per class over the training rows, run by Spark.
+The fitted model holds one row per class (sorted by label) with its
+per-feature parameters: its size is the number of classes times the number
+of features, which is checked before it is broadcast. Test rows are scored
+in Arrow batches with NumPy (:mod:`urbanscope.models.scoring`), so scoring
+stays on the executors and no row-by-class pair table is ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanscope.models.features import FEATURES, LABEL
+from urbanscope.models.scoring import argmax_labels, check_model_size, predict_test_rows
 
 # Variance smoothing: this fraction of the largest feature variance is added
 # to every class variance.
 VAR_SMOOTHING = 1e-9
 
 
-def _attach_model(rows: DataFrame, model: DataFrame) -> DataFrame:
-    return rows.withColumn("_k", F.lit(1)).join(
-        F.broadcast(model.withColumn("_k", F.lit(1))), "_k"
-    ).drop("_k")
+def _extreme(fn, cols: list):
+    """``greatest`` or ``least`` of the columns, also for a single column."""
+    return cols[0] if len(cols) == 1 else fn(*cols)
 
 
-def _argmax(classes: Column, score) -> Column:
-    """Label of the highest-scoring class; ties keep the earlier (smaller) label."""
-    init = F.struct(F.lit(float("-inf")).alias("s"), F.lit(None).cast("double").alias("y"))
+def _collect_classes(per_class: DataFrame, label: str, n_params: int) -> list:
+    """The per-class rows on the driver, sorted by label, after a size check."""
+    n_classes = per_class.count()
+    check_model_size(n_classes * n_params)
+    return per_class.orderBy(label).collect()
 
-    def step(acc, c):
-        s = score(c)
-        return F.when(s > acc["s"], F.struct(s.alias("s"), c["y"].alias("y"))).otherwise(acc)
 
-    return F.aggregate(classes, init, step)["y"]
-
-
-def _predict(features: DataFrame, model: DataFrame, score, label: str) -> DataFrame:
-    test = features.filter(F.col("split") == "test")
-    scored = _attach_model(test, model).withColumn("prediction", _argmax(F.col("classes"), score))
-    train = features.filter(F.col("split") != "test").withColumn(
-        "prediction", F.lit(None).cast("double")
-    )
-    cols = ["id", "split", F.col(label).alias("y"), "prediction"]
-    return scored.select(*cols).unionByName(train.select(*cols))
-
-
-def fit_gaussian(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """One-row model: classes with log prior, means and smoothed variances."""
-    eps = train.agg(
-        F.greatest(*[F.var_pop(c) for c in features]).alias("_maxvar"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+def fit_gaussian(train: DataFrame, features=FEATURES, label: str = LABEL) -> dict:
+    """Labels, log priors plus normalising constants, means and 1 / (2 var)."""
+    train = train.filter(F.col(label).isNotNull())
+    totals = train.agg(
+        _extreme(F.greatest, [F.var_pop(c) for c in features]).alias("maxvar"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
     per_class = train.groupBy(label).agg(
         F.count(F.lit(1)).alias("n_c"),
         F.array(*[F.avg(c) for c in features]).alias("mu"),
         F.array(*[F.var_pop(c) for c in features]).alias("var"),
     )
-    joined = per_class.withColumn("_k", F.lit(1)).join(
-        F.broadcast(eps.withColumn("_k", F.lit(1))), "_k"
-    )
-    smooth = VAR_SMOOTHING * F.col("_maxvar")
-    v = F.transform("var", lambda x: x + smooth)
-    const = F.log(F.col("n_c") / F.col("_n")) - 0.5 * F.aggregate(
-        v, F.lit(0.0), lambda acc, x: acc + F.log(2 * math.pi * x)
-    )
-    classes = joined.select(
-        F.struct(
-            F.col(label).cast("double").alias("y"),
-            const.alias("const"),
-            F.col("mu"),
-            F.transform(v, lambda x: 1 / (2 * x)).alias("inv2var"),
-        ).alias("c")
-    )
-    return classes.agg(F.sort_array(F.collect_list("c")).alias("classes"))
+    rows = _collect_classes(per_class, label, 2 * len(features) + 2)
+    labels = np.array([float(r[label]) for r in rows])
+    mu = np.array([r["mu"] for r in rows], dtype=float).reshape(len(rows), len(features))
+    var = np.array([r["var"] for r in rows], dtype=float).reshape(len(rows), len(features))
+    var = var + VAR_SMOOTHING * (totals["maxvar"] or 0.0)
+    n_c = np.array([r["n_c"] for r in rows], dtype=float)
+    const = np.log(n_c / totals["n"]) - 0.5 * np.log(2 * math.pi * var).sum(axis=1)
+    return {"labels": labels, "const": const, "mu": mu, "inv2var": 1 / (2 * var)}
 
 
 def gaussian_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABEL) -> DataFrame:
     """Gaussian naive Bayes fitted on train rows; predictions for test rows."""
-    model = fit_gaussian(features.filter(F.col("split") == "train"), feature_cols, label)
+    cols = list(feature_cols)
+    model = fit_gaussian(features.filter(F.col("split") == "train"), cols, label)
+    shared = features.sparkSession.sparkContext.broadcast(model)
 
-    def score(c):
-        s = c["const"]
-        for j, f in enumerate(feature_cols):
-            d = F.col(f) - c["mu"][j]
-            s = s - d * d * c["inv2var"][j]
-        return s
+    def predict(pdf):
+        m = shared.value
+        x = pdf[cols].to_numpy(dtype=float)
 
-    return _predict(features, model, score, label)
+        def scores(lo, hi):
+            s = np.repeat(m["const"][None, lo:hi], len(x), axis=0)
+            for j in range(x.shape[1]):
+                d = x[:, j, None] - m["mu"][None, lo:hi, j]
+                s -= d * d * m["inv2var"][None, lo:hi, j]
+            return s
 
+        return argmax_labels(scores, m["labels"], len(x))
 
-def fit_multinomial(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """One-row model: classes with ln(n_c / n) and ln((S_cj + 1) / (S_c + d))."""
-    neg = train.filter(F.least(*[F.col(c) for c in features]) < 0).limit(1)
-    if neg.count() > 0:
+    return predict_test_rows(features, label, cols, predict)
+
+
+def fit_multinomial(train: DataFrame, features=FEATURES, label: str = LABEL) -> dict:
+    """Labels, ln(n_c / n) and ln((S_cj + 1) / (S_c + d)) per class."""
+    train = train.filter(F.col(label).isNotNull())
+    if not train.filter(_extreme(F.least, [F.col(c) for c in features]) < 0).isEmpty():
         raise ValueError("multinomial naive Bayes needs non-negative features")
-    d = len(features)
-    total = train.agg(F.count(F.lit(1)).alias("_n"))
+    n = train.count()
     per_class = train.groupBy(label).agg(
         F.count(F.lit(1)).alias("n_c"), F.array(*[F.sum(c) for c in features]).alias("s")
     )
-    joined = per_class.withColumn("_k", F.lit(1)).join(
-        F.broadcast(total.withColumn("_k", F.lit(1))), "_k"
-    )
-    s_c = F.aggregate("s", F.lit(0.0), lambda acc, x: acc + x)
-    classes = joined.select(
-        F.struct(
-            F.col(label).cast("double").alias("y"),
-            F.log(F.col("n_c") / F.col("_n")).alias("prior"),
-            F.transform("s", lambda x: F.log((x + 1) / (s_c + d))).alias("theta"),
-        ).alias("c")
-    )
-    return classes.agg(F.sort_array(F.collect_list("c")).alias("classes"))
+    rows = _collect_classes(per_class, label, len(features) + 2)
+    d = len(features)
+    labels = np.array([float(r[label]) for r in rows])
+    sums = np.array([r["s"] for r in rows], dtype=float).reshape(len(rows), d)
+    prior = np.log(np.array([r["n_c"] for r in rows], dtype=float) / n)
+    theta = np.log((sums + 1) / (sums.sum(axis=1, keepdims=True) + d))
+    return {"labels": labels, "prior": prior, "theta": theta}
 
 
 def multinomial_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABEL) -> DataFrame:
-    """Multinomial naive Bayes fitted on train rows; predictions for test rows."""
-    model = fit_multinomial(features.filter(F.col("split") == "train"), feature_cols, label)
+    """Multinomial naive Bayes fitted on train rows; predictions for test rows.
+
+    A negative feature value in the test rows fails the scoring task.
+    """
+    cols = list(feature_cols)
+    model = fit_multinomial(features.filter(F.col("split") == "train"), cols, label)
+    shared = features.sparkSession.sparkContext.broadcast(model)
+
+    def predict(pdf):
+        m = shared.value
+        x = pdf[cols].to_numpy(dtype=float)
+        if (x < 0).any():
+            raise ValueError("multinomial naive Bayes needs non-negative features")
+
+        def scores(lo, hi):
+            s = np.repeat(m["prior"][None, lo:hi], len(x), axis=0)
+            for j in range(x.shape[1]):
+                s += x[:, j, None] * m["theta"][None, lo:hi, j]
+            return s
 
-    def score(c):
-        s = c["prior"]
-        for j, f in enumerate(feature_cols):
-            s = s + F.col(f) * c["theta"][j]
-        return s
+        return argmax_labels(scores, m["labels"], len(x))
 
-    return _predict(features, model, score, label)
+    return predict_test_rows(features, label, cols, predict)
 
 
 def error_metrics(predictions: DataFrame, model: str) -> DataFrame:
