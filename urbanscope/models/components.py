@@ -23,14 +23,13 @@ def standardise(features: DataFrame, feature_cols=FEATURES) -> DataFrame:
     stats = train.agg(
         *[F.avg(c).alias(f"_m{j}") for j, c in enumerate(feature_cols)],
         *[F.stddev_pop(c).alias(f"_s{j}") for j, c in enumerate(feature_cols)],
-    ).withColumn("_k", F.lit(1))
-    joined = features.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k")
+    ).first()
     z = {}
     for j, c in enumerate(feature_cols):
-        centred = F.col(c) - F.col(f"_m{j}")
-        z[c] = F.when(F.col(f"_s{j}") == 0, centred).otherwise(centred / F.col(f"_s{j}"))
-    return joined.withColumns(z).drop("_k", *[f"_m{j}" for j in range(len(feature_cols))],
-                                      *[f"_s{j}" for j in range(len(feature_cols))])
+        mean, sd = stats[f"_m{j}"], stats[f"_s{j}"]
+        centred = F.col(c) - F.lit(mean).cast("double")
+        z[c] = centred if not sd else centred / F.lit(sd)
+    return features.withColumns(z)
 
 
 def standardise_long(features: DataFrame, feature_cols=FEATURES) -> DataFrame:

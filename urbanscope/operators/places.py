@@ -83,19 +83,19 @@ def distance_to_landmark(places: DataFrame, landmark: str = DEFAULT_LANDMARK,
     """Distance to the first row whose lower-cased title equals ``landmark``.
 
     The landmark is one row from a global ``min_by``: each task keeps one
-    candidate, so the aggregate is a single row however large the input. It
-    is attached with a broadcast join on a constant key.
+    candidate, so the aggregate is a single row however large the input. Its
+    coordinates enter the plan as constants; no landmark gives null distances.
     """
     mark = (
         places.filter(F.lower("title") == landmark)
-        .agg(F.min_by(F.struct(F.col("lat").alias("m_lat"), F.col("lng").alias("m_lng")),
-                      "list_pos").alias("_m"))
-        .select(F.lit(1).alias("_one"), "_m.m_lat", "_m.m_lng")
+        .agg(F.min_by(F.struct("lat", "lng"), "list_pos").alias("m"))
+        .first()["m"]
+    )
+    m_lat, m_lng = (mark["lat"], mark["lng"]) if mark is not None else (None, None)
+    return places.withColumn(
+        out, geodesic_km(F.col("lat"), F.col("lng"), F.lit(m_lat).cast("double"),
+                         F.lit(m_lng).cast("double"))
     )
-    joined = places.withColumn("_one", F.lit(1)).join(F.broadcast(mark), "_one", "left")
-    return joined.withColumn(
-        out, geodesic_km(F.col("lat"), F.col("lng"), F.col("m_lat"), F.col("m_lng"))
-    ).drop("_one", "m_lat", "m_lng")
 
 
 def similar_places_nearby(places: DataFrame, radius_km: float = SIMILAR_RADIUS_KM,

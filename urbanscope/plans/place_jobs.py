@@ -112,11 +112,10 @@ def sample_rows(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
     df = _places(spark, data_dir).select("list_pos", "id", "title")
     first = first_rows(df, [F.col("list_pos")], head)
     last = first_rows(df, [F.col("list_pos").desc()], 1)
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
+    n = df.count()
     ranked_first = number_rows(first, ["list_pos"], out="rank", num_slices=1)
-    one = F.lit(1).alias("_k")
-    ranked_last = last.select("*", one).join(F.broadcast(n.select("*", one)), "_k").select(
-        (F.col("_n") - 1).alias("rank"), "list_pos", "id", "title"
+    ranked_last = last.select(
+        F.lit(n - 1).cast("bigint").alias("rank"), "list_pos", "id", "title"
     )
     return ranked_first.select("rank", "list_pos", "id", "title").unionByName(ranked_last) \
         .dropDuplicates(["rank"])
