@@ -47,3 +47,28 @@ FROM (
                        'c.lat', 'c.lng', 'distance_km')}
   FROM ({CURRENT_DETAILS}) d LEFT JOIN city_centres c ON c.city = d.city)
 """
+
+# The unified record without its hours map, plus the timetable text the map is
+# parsed from: the other 27 fields in record order, then ``timetable``.
+UNIFIED_FIELDS_SQL = f"""
+SELECT m.categories,
+       CAST(list_max(list_transform(m.categories, lambda c: {_MINUTES_CASE})) AS INTEGER)
+         AS duration,
+       json_extract_string(m.body, '$.images[0].image') AS image,
+       CAST(json_extract(m.body, '$.id') AS BIGINT) AS id_KudaGo,
+       json_extract_string(m.body, '$.title') AS title,
+       TRY_CAST(json_extract(m.body, '$.favorites_count') AS BIGINT) AS favorites_count_KudaGo,
+       TRY_CAST(json_extract(m.body, '$.comments_count') AS BIGINT) AS comments_count_KudaGo,
+       json_extract_string(m.body, '$.address') AS address,
+       TRY_CAST(json_extract(m.body, '$.events_count') AS BIGINT) AS events_count_KudaGo,
+       from_json(json_extract(m.body, '$.categories'), '["VARCHAR"]') AS additional_categories,
+       TRY_CAST(json_extract(m.body, '$.coords.lat') AS DOUBLE) AS lat,
+       TRY_CAST(json_extract(m.body, '$.coords.lon') AS DOUBLE) AS lng,
+       {", ".join(f"NULL AS {name}" for name in (
+           "city_brand", "facebook_checkins", "facebook_rating", "foursquare_checkinsCount",
+           "foursquare_rating", "foursquare_ratingVotes", "foursquare_userCount",
+           "instagram_title", "instagram_visitorsNumber", "tripAdvisor_rating",
+           "tripAdvisor_reviewsNumber", "wikipedia_page", "wikipedia_title", "x", "y"))},
+       json_extract_string(m.body, '$.timetable') AS timetable
+FROM ({_CATEGORIES}) m
+"""
