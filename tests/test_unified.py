@@ -20,3 +20,15 @@ def test_unify_places_matches_sql_and_rules(spark, duck, sf_dir):
         h = hours[row[fields.index("id_KudaGo")]]
         got_h = None if h is None else {k: list(v) for k, v in h.items()}
         assert got_h == parse(row[-1]), row[-1]
+
+
+def test_timetable_frequency_matches_sql_rules_and_order(spark, duck, sf_dir):
+    got = unified_jobs.timetable_frequency(spark, sf_dir).collect()
+    expected = duck.execute(unified_sql.TIMETABLE_COUNTS_SQL).fetchall()
+    assert_same_rows([(r["timetable"], r["count"], r["first_request_id"]) for r in got],
+                     expected)
+    for r in got:
+        h = None if r["open_hours"] is None else {k: list(v) for k, v in r["open_hours"].items()}
+        assert h == parse(r["timetable"]), r["timetable"]
+    keys = [(-r["count"], r["first_request_id"]) for r in got]
+    assert keys == sorted(keys)

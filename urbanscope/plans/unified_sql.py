@@ -72,3 +72,13 @@ SELECT m.categories,
        json_extract_string(m.body, '$.timetable') AS timetable
 FROM ({_CATEGORIES}) m
 """
+
+# Distinct timetable texts of the current valid details with the number of
+# places holding each and the smallest request id among them (the hours map
+# is parsed from the text and not part of this SQL).
+TIMETABLE_COUNTS_SQL = f"""
+SELECT json_extract_string(body, '$.timetable') AS timetable, count(*) AS count,
+       min(request_id) AS first_request_id
+FROM ({CURRENT_DETAILS})
+GROUP BY 1
+"""
