@@ -193,3 +193,42 @@ def test_chow_liu_posterior_matches_enumeration(spark):
             row = {"a": r[3], "b": r[4], "c": r[5]}
             want = _enumerate_posterior(train, row, edges, "y", evidence, values)
             assert got[r[0]] == pytest.approx(want, rel=1e-9)
+
+
+def test_chow_liu_tree_matches_brute_force(feature_table):
+    import itertools
+
+    import pandas as pd
+
+    variables = FEATS + [LABEL]
+    train = feature_table.filter("split = 'train'")
+    pdf = pd.DataFrame([[r[v] for v in variables] for r in train.collect()], columns=variables)
+    pdf = pdf.astype(object).where(pdf.notna(), "null")
+    n = len(pdf)
+    weights = []
+    for i, j in itertools.combinations(range(len(variables)), 2):
+        a, b = pdf[variables[i]], pdf[variables[j]]
+        joint = pd.crosstab(a, b).to_numpy(dtype=float)
+        pa, pb = joint.sum(axis=1, keepdims=True), joint.sum(axis=0, keepdims=True)
+        nz = joint > 0
+        mi = float((joint[nz] / n * np.log(joint[nz] * n / (pa @ pb)[nz])).sum())
+        weights.append((i, j, mi))
+    # Kruskal, heaviest first, ties by (i, j)
+    parent = list(range(len(variables)))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    expected = []
+    for i, j, w in sorted(weights, key=lambda e: (-round(e[2], 12), e[0], e[1])):
+        if find(i) != find(j):
+            parent[find(i)] = find(j)
+            expected.append((variables[i], variables[j], w))
+    got = chow_liu.chow_liu_fit(train, variables)
+    assert len(got) == len(variables) - 1
+    assert sorted((a, b) for a, b, _ in got) == sorted((a, b) for a, b, _ in expected)
+    want = {(a, b): w for a, b, w in expected}
+    for a, b, w in got:
+        assert w == pytest.approx(want[(a, b)], rel=1e-9, abs=1e-12)
