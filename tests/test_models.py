@@ -232,3 +232,23 @@ def test_chow_liu_tree_matches_brute_force(feature_table):
     want = {(a, b): w for a, b, w in expected}
     for a, b, w in got:
         assert w == pytest.approx(want[(a, b)], rel=1e-9, abs=1e-12)
+
+
+def test_principal_components_match_numpy(spark, feature_table):
+    from urbanscope.models import components
+
+    xtr, _, _, _ = _arrays(feature_table.collect())
+    sd = xtr.std(axis=0)
+    z = (xtr - xtr.mean(axis=0)) / np.where(sd == 0, 1, sd)
+    values, vectors = np.linalg.eigh(np.cov(z, rowvar=False, bias=True))
+    order = np.argsort(values)[::-1][:2]
+    table, _ = components.principal_components(spark, feature_table)
+    rows = table.collect()
+    for comp, idx in enumerate(order, start=1):
+        got = np.array([next(r["loading"] for r in rows
+                             if r["component"] == comp and r["feature"] == f) for f in FEATS])
+        want = vectors[:, idx]
+        sign = 1.0 if got @ want > 0 else -1.0
+        assert np.allclose(got, sign * want, atol=1e-6)
+        ratio = next(r["explained_variance_ratio"] for r in rows if r["component"] == comp)
+        assert ratio == pytest.approx(values[idx] / values.sum(), rel=1e-6)
