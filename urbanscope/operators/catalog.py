@@ -104,7 +104,9 @@ def current_place_details(details: DataFrame) -> DataFrame:
     )
 
 
-def _listed_with_details(pages: DataFrame, details: DataFrame) -> DataFrame:
+def listed_with_details(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Every listed (city, id) with its title, fetch count and latest valid
+    detail (null when none): the one join the detail outputs derive from."""
     listed = listed_ids(place_ids(pages))
     summary = detail_summary(details).select(
         F.col("place_id").alias("id"), "n_fetches", "latest"
@@ -112,23 +114,25 @@ def _listed_with_details(pages: DataFrame, details: DataFrame) -> DataFrame:
     return listed.join(summary, "id", "left")
 
 
-def attach_details(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Each listed id with its current detail record; ids without one drop."""
-    joined = _listed_with_details(pages, details).filter(F.col("latest").isNotNull())
-    return joined.select("id", "city", *R.detail_columns("latest.d"))
+def detailed(joined: DataFrame) -> DataFrame:
+    """From :func:`listed_with_details`: ids with their current detail record."""
+    return joined.filter(F.col("latest").isNotNull()).select(
+        "id", "city", *R.detail_columns("latest.d")
+    )
 
 
-def missing_details(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Listed ids without a valid detail, with the reason: ``absent`` when no
-    detail was fetched at all, ``invalid`` otherwise."""
-    joined = _listed_with_details(pages, details).filter(F.col("latest").isNull())
+def failed(joined: DataFrame) -> DataFrame:
+    """From :func:`listed_with_details`: ids without a valid detail, with the
+    reason: ``absent`` when no detail was fetched at all, ``invalid`` otherwise."""
     reason = F.when(F.col("n_fetches").isNull(), F.lit("absent")).otherwise(F.lit("invalid"))
-    return joined.select("id", "city", "title", reason.alias("reason"))
+    return joined.filter(F.col("latest").isNull()).select(
+        "id", "city", "title", reason.alias("reason")
+    )
 
 
-def expand_place_details(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Every listed id with ``detail_ok`` and its title (from the detail when ok)."""
-    joined = _listed_with_details(pages, details)
+def expanded(joined: DataFrame) -> DataFrame:
+    """From :func:`listed_with_details`: every id with ``detail_ok`` and its
+    title (from the detail when ok)."""
     ok = F.col("latest").isNotNull()
     return joined.select(
         "id", "city", ok.alias("detail_ok"),
@@ -136,6 +140,21 @@ def expand_place_details(pages: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def attach_details(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Each listed id with its current detail record; ids without one drop."""
+    return detailed(listed_with_details(pages, details))
+
+
+def missing_details(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Listed ids without a valid detail, with the reason."""
+    return failed(listed_with_details(pages, details))
+
+
+def expand_place_details(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Every listed id with ``detail_ok`` and its title (from the detail when ok)."""
+    return expanded(listed_with_details(pages, details))
+
+
 def reconcile_counts(pages: DataFrame, details: DataFrame) -> DataFrame:
     """Row counts per (city, stage), with zero rows for stages that have none."""
     fetches = catalog_fetches(pages)
@@ -146,7 +165,7 @@ def reconcile_counts(pages: DataFrame, details: DataFrame) -> DataFrame:
         F.coalesce("n", F.lit(0)).alias("pages_valid"),
         (F.col("total") - F.coalesce("n", F.lit(0))).alias("pages_skipped"),
     )
-    listed = _listed_with_details(pages, details)
+    listed = listed_with_details(pages, details)
     id_stage = listed.groupBy("city").agg(
         F.count(F.lit(1)).alias("listed_ids"),
         F.count_if(F.col("latest").isNotNull()).alias("detailed_ids"),

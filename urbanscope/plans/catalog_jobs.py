@@ -69,12 +69,19 @@ def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_place_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand every listed id; save detail records and failures separately,
-    with listed, detailed and failed counts."""
+    with listed, detailed and failed counts.
+
+    The join of listed ids to their latest valid details (which parses every
+    detail body) is written once; the three outputs are read from that copy.
+    """
     pages, details = _pages(spark, data_dir), _details(spark, data_dir)
     out = new_work_dir(spark, "expand_place_details")
-    sinks.write_json_lines(catalog.attach_details(pages, details), os.path.join(out, "details"))
-    sinks.write_json_lines(catalog.missing_details(pages, details), os.path.join(out, "failed"))
-    expanded = catalog.expand_place_details(pages, details)
+    staged = os.path.join(out, "listed_with_details")
+    catalog.listed_with_details(pages, details).write.parquet(staged)
+    joined = spark.read.parquet(staged)
+    sinks.write_json_lines(catalog.detailed(joined), os.path.join(out, "details"))
+    sinks.write_json_lines(catalog.failed(joined), os.path.join(out, "failed"))
+    expanded = catalog.expanded(joined)
     expanded.groupBy("city").agg(
         F.count(F.lit(1)).alias("listed"),
         F.count_if("detail_ok").alias("detailed"),
