@@ -48,6 +48,7 @@ def collect_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue entries of all cities and all page fetches in one table, repeats kept."""
     return catalog.all_fetched_entries(_pages(spark, data_dir))
 
 
@@ -60,10 +61,12 @@ def scan_detail_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed catalogue id with its current saved detail record."""
     return catalog.attach_details(_pages(spark, data_dir), _details(spark, data_dir))
 
 
 def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed catalogue ids without a valid detail record, with the reason."""
     return catalog.missing_details(_pages(spark, data_dir), _details(spark, data_dir))
 
 
@@ -91,10 +94,12 @@ def expand_place_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every catalogue step per city, to check a run for lost rows."""
     return catalog.reconcile_counts(_pages(spark, data_dir), _details(spark, data_dir))
 
 
 def current_place_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested place, its current valid detail fetch and how many fetches it took."""
     return catalog.current_place_details(_details(spark, data_dir))
 
 

@@ -9,8 +9,10 @@ from urbanscope.sources.tables import read_table
 
 
 def geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes of every saved parallelogram grid."""
     return grids.geo_grid(read_table(spark, data_dir, "grid_specs"))
 
 
 def grid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved grid: its centre, side lengths and step lengths in km."""
     return grids.grid_summary(read_table(spark, data_dir, "grid_specs"))

@@ -36,16 +36,20 @@ def save_nearby_results_by_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dedupe_nearby_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per place found by the nearby-search crawl, from its latest sighting."""
     return nearby.dedupe_nearby_results(_pages(spark, data_dir))
 
 
 def search_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned nearby-search requests that never got a usable answer."""
     return nearby.search_coverage_gaps(spark, _pages(spark, data_dir))
 
 
 def saturated_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mesh points and types whose search filled every result page, so the mesh is too coarse."""
     return nearby.saturated_searches(_pages(spark, data_dir))
 
 
 def venues_near_mesh_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search-mesh point, distinct crawled venues within the search radius."""
     return nearby.venues_near_mesh_points(spark, read_table(spark, data_dir, "venue_crawl"))

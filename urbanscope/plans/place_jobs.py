@@ -23,52 +23,63 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_uncategorised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved catalogue places that have at least one category."""
     return P.drop_uncategorised(_places(spark, data_dir)).select("list_pos", "id")
 
 
 def places_without_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved catalogue places that name no metro station."""
     return P.places_without_station(_places(spark, data_dir)).select("list_pos", "id", "title")
 
 
 def normalise_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased titles and the first listed station, ready for name matching."""
     return P.normalise_names(_places(spark, data_dir)).select("list_pos", "title", "subway")
 
 
 def category_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's categories joined into one ordered text key."""
     return P.with_category_key(_places(spark, data_dir)).select("list_pos", "category_key")
 
 
 def flatten_coords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue places with their nested coordinates as top-level lat and lng."""
     return P.flatten_coords(_places(spark, data_dir)).select("list_pos", "id", "lat", "lng")
 
 
 def distance_to_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from each place to the catalogue entry of its named metro station."""
     df = P.normalise_names(P.flatten_coords(_places(spark, data_dir)))
     return P.distance_to_station(df).select("list_pos", "id", "distance_to_subway_km")
 
 
 def distance_to_landmark(spark: SparkSession, data_dir: str,
                          landmark: str = P.DEFAULT_LANDMARK) -> DataFrame:
+    """Distance from each place to the landmark place found by its title."""
     df = P.flatten_coords(_places(spark, data_dir))
     return P.distance_to_landmark(df, landmark).select("list_pos", "id", "distance_to_landmark_km")
 
 
 def similar_places_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per categorised place, the places with the same category key between 0 and 1 km away."""
     df = P.with_category_key(P.flatten_coords(P.drop_uncategorised(_places(spark, data_dir))))
     return P.similar_places_nearby(df).select("list_pos", "id", "similar_nearby")
 
 
 def category_count_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query point, catalogue places of its category within its radius."""
     points = read_table(spark, data_dir, "probe_points")
     return P.category_count_nearby(points, _places(spark, data_dir))
 
 
 def places_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-named station: how many places list it and their mean distance to it."""
     return P.places_per_station(_places(spark, data_dir))
 
 
 def radius_split(spark: SparkSession, data_dir: str, centre=SPLIT_CENTRE,
                  radius_km: float = SPLIT_RADIUS_KM) -> DataFrame:
+    """Places labelled within or outside a radius of the split centre, with the distance."""
     df = P.flatten_coords(_places(spark, data_dir))
     return P.radius_split(df, centre, radius_km).select("list_pos", "id", "distance_km", "side")
 

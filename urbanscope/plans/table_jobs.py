@@ -59,6 +59,7 @@ def venue_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_venue_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest inserted version of each venue within its type-list partition."""
     rows = _inserts(spark, data_dir).select(
         "types", "id", "ingest_seq", "inserted_at", "user_ratings_total", "closest_metro"
     )
@@ -86,6 +87,7 @@ def load_venue_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_ratings_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review count per station over the stored venue table, ascending."""
     rows = _inserts(spark, data_dir).select(
         "types", "id", "ingest_seq", "user_ratings_total", "closest_metro"
     )
@@ -93,5 +95,7 @@ def avg_ratings_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_state_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per insert batch and station, the (sum, count) state whose merge gives
+    the running average."""
     rows = _inserts(spark, data_dir).select("inserted_at", "closest_metro", "user_ratings_total")
     return V.avg_state_by_metro(rows)

@@ -35,29 +35,34 @@ def unify_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remap_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current place's slugs mapped to the six target categories, first-seen order."""
     return U.place_hours(_details(spark, data_dir)).select(
         "place_id", C.remap_categories(F.col("slugs")).alias("categories")
     )
 
 
 def visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current place's longest typical visit time among its mapped categories."""
     return U.place_hours(_details(spark, data_dir)).select(
         "place_id", C.visit_duration(C.remap_categories(F.col("slugs"))).alias("duration")
     )
 
 
 def first_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current place's first image URL, null when it has none."""
     return U.place_hours(_details(spark, data_dir)).select(
         "place_id", C.first_image(F.col("images")).alias("image")
     )
 
 
 def opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current place's opening and closing times per weekday, parsed from its timetable."""
     hours = with_opening_hours(U.place_hours(_details(spark, data_dir)), "timetable")
     return hours.select("place_id", "open_hours")
 
 
 def timetable_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct timetable texts by number of places, each with its parsed hours."""
     return U.timetable_frequency(_details(spark, data_dir))
 
 
