@@ -35,9 +35,13 @@ def number_rows(df: DataFrame, order: list[str], out: str = "seq",
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     offsets = offsets.select("_slice", *group, "_offset")
-    # One row per slice and group: bounded by the slice count times the number
-    # of groups, so it is broadcast.
-    joined = local.join(F.broadcast(offsets), on=["_slice", *group], how="inner")
+    # One row per slice and group. Without groups that is at most one row per
+    # slice, a proven bound, so it is broadcast; with groups the size grows
+    # with their number, and adaptive execution broadcasts it only when the
+    # measured size is small, joining by shuffle otherwise.
+    if not group:
+        offsets = F.broadcast(offsets)
+    joined = local.join(offsets, on=["_slice", *group], how="inner")
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
         "_slice", "_local", "_offset"
     )
