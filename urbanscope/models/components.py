@@ -42,8 +42,9 @@ def standardise_long(features: DataFrame, feature_cols=FEATURES) -> DataFrame:
     )
 
 
-def covariance(z: DataFrame, feature_cols=FEATURES) -> np.ndarray:
-    """Population covariance matrix of the columns, from one aggregation."""
+def covariance(z: DataFrame, feature_cols=FEATURES) -> np.ndarray | None:
+    """Population covariance matrix of the columns, from one aggregation;
+    None when there are no rows."""
     k = len(feature_cols)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(feature_cols)]
@@ -51,6 +52,8 @@ def covariance(z: DataFrame, feature_cols=FEATURES) -> np.ndarray:
              for i, a in enumerate(feature_cols) for j, b in enumerate(feature_cols) if j >= i]
     row = z.agg(*aggs).first()
     n = row["n"]
+    if not n:
+        return None
     mean = np.array([row[f"s{i}"] / n for i in range(k)])
     cov = np.zeros((k, k))
     for i in range(k):
@@ -65,6 +68,9 @@ def principal_components(spark: SparkSession, features: DataFrame, k: int = 2,
     of the standardised training features, as a table and as a matrix."""
     z = standardise(features, feature_cols).filter(F.col("split") == "train")
     cov = covariance(z, feature_cols)
+    schema = "component int, feature string, loading double, explained_variance_ratio double"
+    if cov is None:
+        return spark.createDataFrame([], schema), np.zeros((len(feature_cols), k))
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1][:k]
     total = values.sum()
@@ -73,9 +79,7 @@ def principal_components(spark: SparkSession, features: DataFrame, k: int = 2,
         ratio = float(values[idx] / total) if total else None
         for j, c in enumerate(feature_cols):
             rows.append((comp, c, float(vectors[j, idx]), ratio))
-    table = spark.createDataFrame(
-        rows, "component int, feature string, loading double, explained_variance_ratio double"
-    )
+    table = spark.createDataFrame(rows, schema)
     return table, vectors[:, order]
 
 
