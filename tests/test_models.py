@@ -252,3 +252,14 @@ def test_principal_components_match_numpy(spark, feature_table):
         assert np.allclose(got, sign * want, atol=1e-6)
         ratio = next(r["explained_variance_ratio"] for r in rows if r["component"] == comp)
         assert ratio == pytest.approx(values[idx] / values.sum(), rel=1e-6)
+
+
+@pytest.mark.parametrize("model", [naive_bayes.gaussian_nb, naive_bayes.multinomial_nb])
+def test_chunked_model_equals_single_broadcast(feature_table, monkeypatch, model):
+    from urbanscope.models import scoring
+
+    whole = _predictions(model(feature_table))
+    # a bound of a few classes per chunk forces many chunks scored one by one
+    monkeypatch.setattr(scoring, "MAX_MODEL_CELLS", 40 * (2 * len(FEATS) + 2))
+    chunked = _predictions(model(feature_table))
+    assert chunked == whole

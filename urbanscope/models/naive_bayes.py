@@ -3,7 +3,8 @@
 Fitting is one aggregation per class over the training rows, run by Spark.
 The fitted model holds one row per class (sorted by label) with its
 per-feature parameters: its size is the number of classes times the number
-of features, which is checked before it is broadcast. Test rows are scored
+of features. A model above the broadcast bound is split into class chunks
+scored one at a time, with an exact per-row combination. Test rows are scored
 in Arrow batches with NumPy (:mod:`urbanscope.models.scoring`), so scoring
 stays on the executors and no row-by-class pair table is ever shuffled.
 """
@@ -16,8 +17,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanscope.models import scoring
 from urbanscope.models.features import FEATURES, LABEL
-from urbanscope.models.scoring import argmax_labels, check_model_size, predict_test_rows
+from urbanscope.models.scoring import argmax_labels, predict_with_models
+from urbanscope.operators.ordering import number_rows
 
 # Variance smoothing: this fraction of the largest feature variance is added
 # to every class variance.
@@ -29,15 +32,24 @@ def _extreme(fn, cols: list):
     return cols[0] if len(cols) == 1 else fn(*cols)
 
 
-def _collect_classes(per_class: DataFrame, label: str, n_params: int) -> list:
-    """The per-class rows on the driver, sorted by label, after a size check."""
+def _class_chunks(per_class: DataFrame, label: str, n_params: int) -> list[list]:
+    """The per-class rows on the driver, sorted by label, in chunks of at
+    most the broadcast bound; a model within the bound is one chunk."""
     n_classes = per_class.count()
-    check_model_size(n_classes * n_params)
-    return per_class.orderBy(label).collect()
-
-
-def fit_gaussian(train: DataFrame, features=FEATURES, label: str = LABEL) -> dict:
-    """Labels, log priors plus normalising constants, means and 1 / (2 var)."""
+    per_chunk = max(1, scoring.MAX_MODEL_CELLS // n_params)
+    if n_classes <= per_chunk:
+        return [per_class.orderBy(label).collect()]
+    ranked = number_rows(per_class, [label], out="_rank").checkpoint()
+    return [
+        ranked.filter((F.col("_rank") >= lo) & (F.col("_rank") < lo + per_chunk))
+        .orderBy(label).collect()
+        for lo in range(0, n_classes, per_chunk)
+    ]
+
+
+def fit_gaussian(train: DataFrame, features=FEATURES, label: str = LABEL) -> list[dict]:
+    """Per class chunk: labels, log priors plus normalising constants, means
+    and 1 / (2 var)."""
     train = train.filter(F.col(label).isNotNull())
     totals = train.agg(
         _extreme(F.greatest, [F.var_pop(c) for c in features]).alias("maxvar"),
@@ -48,24 +60,24 @@ def fit_gaussian(train: DataFrame, features=FEATURES, label: str = LABEL) -> dic
         F.array(*[F.avg(c) for c in features]).alias("mu"),
         F.array(*[F.var_pop(c) for c in features]).alias("var"),
     )
-    rows = _collect_classes(per_class, label, 2 * len(features) + 2)
-    labels = np.array([float(r[label]) for r in rows])
-    mu = np.array([r["mu"] for r in rows], dtype=float).reshape(len(rows), len(features))
-    var = np.array([r["var"] for r in rows], dtype=float).reshape(len(rows), len(features))
-    var = var + VAR_SMOOTHING * (totals["maxvar"] or 0.0)
-    n_c = np.array([r["n_c"] for r in rows], dtype=float)
-    const = np.log(n_c / totals["n"]) - 0.5 * np.log(2 * math.pi * var).sum(axis=1)
-    return {"labels": labels, "const": const, "mu": mu, "inv2var": 1 / (2 * var)}
+    models = []
+    for rows in _class_chunks(per_class, label, 2 * len(features) + 2):
+        labels = np.array([float(r[label]) for r in rows])
+        mu = np.array([r["mu"] for r in rows], dtype=float).reshape(len(rows), len(features))
+        var = np.array([r["var"] for r in rows], dtype=float).reshape(len(rows), len(features))
+        var = var + VAR_SMOOTHING * (totals["maxvar"] or 0.0)
+        n_c = np.array([r["n_c"] for r in rows], dtype=float)
+        const = np.log(n_c / totals["n"]) - 0.5 * np.log(2 * math.pi * var).sum(axis=1)
+        models.append({"labels": labels, "const": const, "mu": mu, "inv2var": 1 / (2 * var)})
+    return models
 
 
 def gaussian_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABEL) -> DataFrame:
     """Gaussian naive Bayes fitted on train rows; predictions for test rows."""
     cols = list(feature_cols)
-    model = fit_gaussian(features.filter(F.col("split") == "train"), cols, label)
-    shared = features.sparkSession.sparkContext.broadcast(model)
+    models = fit_gaussian(features.filter(F.col("split") == "train"), cols, label)
 
-    def predict(pdf):
-        m = shared.value
+    def predict_chunk(m, pdf):
         x = pdf[cols].to_numpy(dtype=float)
 
         def scores(lo, hi):
@@ -75,13 +87,13 @@ def gaussian_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABEL)
                 s -= d * d * m["inv2var"][None, lo:hi, j]
             return s
 
-        return argmax_labels(scores, m["labels"], len(x))
+        return argmax_labels(scores, m["labels"], len(x), with_scores=True)
 
-    return predict_test_rows(features, label, cols, predict)
+    return predict_with_models(features, label, cols, models, predict_chunk)
 
 
-def fit_multinomial(train: DataFrame, features=FEATURES, label: str = LABEL) -> dict:
-    """Labels, ln(n_c / n) and ln((S_cj + 1) / (S_c + d)) per class."""
+def fit_multinomial(train: DataFrame, features=FEATURES, label: str = LABEL) -> list[dict]:
+    """Per class chunk: labels, ln(n_c / n) and ln((S_cj + 1) / (S_c + d))."""
     train = train.filter(F.col(label).isNotNull())
     if not train.filter(_extreme(F.least, [F.col(c) for c in features]) < 0).isEmpty():
         raise ValueError("multinomial naive Bayes needs non-negative features")
@@ -89,13 +101,15 @@ def fit_multinomial(train: DataFrame, features=FEATURES, label: str = LABEL) ->
     per_class = train.groupBy(label).agg(
         F.count(F.lit(1)).alias("n_c"), F.array(*[F.sum(c) for c in features]).alias("s")
     )
-    rows = _collect_classes(per_class, label, len(features) + 2)
     d = len(features)
-    labels = np.array([float(r[label]) for r in rows])
-    sums = np.array([r["s"] for r in rows], dtype=float).reshape(len(rows), d)
-    prior = np.log(np.array([r["n_c"] for r in rows], dtype=float) / n)
-    theta = np.log((sums + 1) / (sums.sum(axis=1, keepdims=True) + d))
-    return {"labels": labels, "prior": prior, "theta": theta}
+    models = []
+    for rows in _class_chunks(per_class, label, len(features) + 2):
+        labels = np.array([float(r[label]) for r in rows])
+        sums = np.array([r["s"] for r in rows], dtype=float).reshape(len(rows), d)
+        prior = np.log(np.array([r["n_c"] for r in rows], dtype=float) / n)
+        theta = np.log((sums + 1) / (sums.sum(axis=1, keepdims=True) + d))
+        models.append({"labels": labels, "prior": prior, "theta": theta})
+    return models
 
 
 def multinomial_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABEL) -> DataFrame:
@@ -104,11 +118,9 @@ def multinomial_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABE
     A negative feature value in the test rows fails the scoring task.
     """
     cols = list(feature_cols)
-    model = fit_multinomial(features.filter(F.col("split") == "train"), cols, label)
-    shared = features.sparkSession.sparkContext.broadcast(model)
+    models = fit_multinomial(features.filter(F.col("split") == "train"), cols, label)
 
-    def predict(pdf):
-        m = shared.value
+    def predict_chunk(m, pdf):
         x = pdf[cols].to_numpy(dtype=float)
         if (x < 0).any():
             raise ValueError("multinomial naive Bayes needs non-negative features")
@@ -119,9 +131,9 @@ def multinomial_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABE
                 s += x[:, j, None] * m["theta"][None, lo:hi, j]
             return s
 
-        return argmax_labels(scores, m["labels"], len(x))
+        return argmax_labels(scores, m["labels"], len(x), with_scores=True)
 
-    return predict_test_rows(features, label, cols, predict)
+    return predict_with_models(features, label, cols, models, predict_chunk)
 
 
 def error_metrics(predictions: DataFrame, model: str) -> DataFrame:
