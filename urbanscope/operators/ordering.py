@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanscope.session import checkpoint_root
+
 
 def number_rows(df: DataFrame, order: list[str], out: str = "seq",
                 group: list[str] | None = None, num_slices: int | None = None) -> DataFrame:
@@ -24,7 +26,14 @@ def number_rows(df: DataFrame, order: list[str], out: str = "seq",
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    # The slice of each row is fixed once: the range bounds come from a sample,
+    # and the local numbers and the per-slice counts must see the same slices,
+    # so the sliced rows are checkpointed and both read that copy.
+    checkpoint_root(spark)
+    ranged = (
+        df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
+    )
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order)) - 1,
