@@ -1 +1,70 @@
-"""Stages that turn raw documents into packed training sequences."""
+"""Raw documents to packed training sequences, in five stages.
+
+Every stage takes ``(spark, docs, data_dir)`` and returns a DataFrame: the
+documents that stay, with all their columns, or at the end the token pieces of
+the packed sequences. ``run`` writes each result as Parquet in the shared work
+folder and hands the written copy to the next stage. ``docs`` must be a stored
+table: rows are told apart by their place in it, so missing and repeated ids
+do no harm.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from urbanscope.llm.common import staged
+from urbanscope.llm.decontamination import without_leaks
+from urbanscope.llm.line_dedup import without_repeated_lines
+from urbanscope.llm.near_duplicates import near_duplicates
+from urbanscope.llm.packing import pack_pieces, token_pieces
+from urbanscope.llm.toxicity import fit_toxicity, toxicity_scores
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents whose probability of being toxic is below one half."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = fit_toxicity(docs, labels)
+    scored = toxicity_scores(docs.withColumn("_scored", F.col("text")), model, "_scored", "_toxic")
+    return scored.where("_toxic < 0.5").select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without lines that copy or nearly copy an earlier line."""
+    return without_repeated_lines(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The first stored document of every class of near duplicates."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    kept = near_duplicates(rows, "_row").where("doc_id = class_id")
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(
+        *docs.columns
+    )
+
+
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with passages of benchmark items cut out of their texts."""
+    return without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token pieces with their ids, each with its sequence and its offset there."""
+    return pack_pieces(token_pieces(docs.select("doc_id", "text")))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", drop_near_duplicates),
+    ("benchmark decontamination", cut_benchmark_passages),
+    ("best-fit packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table of ``data_dir``."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return docs

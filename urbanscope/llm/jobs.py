@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from urbanscope.llm.common import id_fold, staged
 from urbanscope.llm.compression_rules import compression_verdicts
 from urbanscope.llm.decontamination import benchmark_leaks
+from urbanscope.llm.line_dedup import kept_lines
+from urbanscope.llm.near_duplicates import near_duplicates
 from urbanscope.llm.packing import pack_pieces, token_pieces
 from urbanscope.llm.quality_model import fit_quality, quality_scores, text_statistics
 from urbanscope.llm.sharding import balanced_shards
@@ -84,3 +86,20 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (id_fold("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose five-word shingles overlap by 0.8 or more."""
+    return near_duplicates(read(spark, data_dir).select("doc_id", "text"))
+
+
+def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of each document stay when later copies and near copies go."""
+    docs = read(spark, data_dir).select("doc_id", "text")
+    kept = kept_lines(docs).withColumnRenamed("doc_id", "_id")
+    count = F.coalesce("n_lines", F.lit(0))
+    stay = F.coalesce("kept", F.array().cast("array<int>"))
+    return docs.select("doc_id").join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+        "doc_id", count.alias("n_lines"), (count - F.size(stay)).alias("n_removed"),
+        stay.alias("kept_lines"),
+    )
