@@ -21,6 +21,13 @@ from urbanscope.llm.packing import pack_pieces, token_pieces
 from urbanscope.llm.toxicity import fit_toxicity, toxicity_scores
 
 
+def recount(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, where there is one, matching the texts again."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is below one half."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -31,7 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that copy or nearly copy an earlier line."""
-    return without_repeated_lines(docs)
+    return recount(without_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with passages of benchmark items cut out of their texts."""
-    return without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return recount(without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

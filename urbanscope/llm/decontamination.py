@@ -285,6 +285,7 @@ def _searcher(phrases, text: str, kept: list[str], item_type: pa.DataType, first
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **kinds) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text."""
+    columns = docs.columns
     found = benchmark_leaks(docs, benchmark, text=text, keep_text=True, **kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,8 +293,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **k
             pairs = zip(batch.column(text).to_pylist(), batch.column("spans").to_pylist())
             clean = pa.array([cut_words(t, s) if s else t for t, s in pairs], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [clean if f.name == text else batch.column(f.name) for f in docs.schema.fields],
-                names=docs.columns,
+                [clean if c == text else batch.column(c) for c in columns], names=columns
             )
 
     return found.mapInArrow(run, docs.schema)

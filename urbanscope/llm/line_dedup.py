@@ -246,6 +246,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     kept = kept_lines(docs, doc_id, text, threshold).select(
         F.col("doc_id").alias("_kept_id"), F.col("kept").alias("_kept")
     )
+    columns = docs.columns
     joined = docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept_id")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,8 +259,8 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
                                       if i in stay or not line.encode().split())
                 clean.append(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(clean, pa.string()) if f.name == text else batch.column(f.name)
-                 for f in docs.schema.fields], names=docs.columns,
+                [pa.array(clean, pa.string()) if c == text else batch.column(c) for c in columns],
+                names=columns,
             )
 
     return joined.drop("_kept_id").mapInArrow(run, docs.schema)
