@@ -70,6 +70,19 @@ def map_text(df: DataFrame, text: str, compute: Callable[[], Callable[[list], li
     return df.mapInArrow(run, T.StructType(keep + added))
 
 
+def portions(texts: list, most: int = 4_000_000) -> Iterator[list]:
+    """``texts`` in runs of about ``most`` characters, to bound what a task holds."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= most:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def arrow_type(kind: T.DataType) -> pa.DataType:
     if isinstance(kind, T.ArrayType):
         return pa.list_(arrow_type(kind.elementType))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from urbanscope.llm.common import map_text, staged
+from urbanscope.llm.common import map_text, portions, staged
 from urbanscope.llm.similarity import (
     candidate_links, connected, exact_links, in_filter, key_filter,
 )
@@ -31,16 +31,16 @@ RARITY_BITS = 18
 RARITY_ROWS = 64  # rows that carry the counts of a task
 # Lines of fewer distinct words carry a parity bitmap, which rules out pairs
 # for certain; in longer ones too many words may differ for 128 bits, so they
-# carry 64 MinHash bytes, which miss a similar pair once in 10^8.
+# carry 128 MinHash bytes, which miss a similar pair once in 10^7.
 LONG = 160
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _RNG = np.random.default_rng(5)
-_FACTORS = _RNG.integers(1, 2**31, 64, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_FACTORS = _RNG.integers(1, 2**31, 128, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 SHORT_LAYOUT = np.dtype([("key", "<u4"), ("ref", "<i8"), ("size", "<u2"), ("at", "<u2"),
                          ("bits", "<u8", (2,))])
 LONG_LAYOUT = np.dtype([("key", "<u4"), ("ref", "<i8"), ("size", "<u4"), ("at", "<u4"),
-                        ("sketch", "u1", (64,))])
+                        ("sketch", "u1", (128,))])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -85,8 +85,8 @@ def word_rarity(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            tokens = LineSets(batch.column(0).to_pylist()).tokens
-            total += np.bincount(slots(tokens), minlength=len(total))
+            for texts in portions(batch.column(0).to_pylist()):
+                total += np.bincount(slots(LineSets(texts).tokens), minlength=len(total))
         yield pa.RecordBatch.from_arrays([
             pa.array(range(RARITY_ROWS), pa.int32()),
             pa.array([r.tobytes() for r in total.reshape(RARITY_ROWS, size)], pa.binary()),
@@ -124,7 +124,7 @@ def prefix_postings(texts: list, rarity: np.ndarray, threshold: float, long: boo
     out["key"] = tokens[first] >> np.uint64(32)
     out["ref"], out["size"], out["at"] = lines.refs[line[first]], size[first], at[first]
     if long:
-        sketches = np.zeros((len(chosen), 64), np.uint8)
+        sketches = np.zeros((len(chosen), 128), np.uint8)
         for i in np.flatnonzero(chosen):
             high = (lines.items(i) >> np.uint64(32)).astype(np.uint32)
             lowest = np.min([(high[k:k + 1024, None] * _FACTORS).min(axis=0)
@@ -153,7 +153,7 @@ def may_match(threshold: float):
         if "bits" in a.dtype.names:
             differing = np.bitwise_count(a["bits"] ^ b["bits"]).sum(axis=1)
             return fits & (differing <= m + n - 2 * shared)
-        return fits & ((a["sketch"] == b["sketch"]).mean(axis=1) >= 0.5)
+        return fits & ((a["sketch"] == b["sketch"]).mean(axis=1) >= 0.6)
 
     return close
 
@@ -164,13 +164,14 @@ def linked_lines(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = LineSets(batch.column(0).to_pylist())
-            refs, at = np.unique(lines.refs, return_index=True)
-            found = in_filter(wanted.value, refs)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(refs[found], pa.int64()),
-                pa.array([lines.items(i).tobytes() for i in at[found]], pa.binary()),
-            ], names=["ref", "items"])
+            for texts in portions(batch.column(0).to_pylist()):
+                lines = LineSets(texts)
+                refs, at = np.unique(lines.refs, return_index=True)
+                found = in_filter(wanted.value, refs)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(refs[found], pa.int64()),
+                    pa.array([lines.items(i).tobytes() for i in at[found]], pa.binary()),
+                ], names=["ref", "items"])
 
     return docs.select(text).mapInArrow(run, "ref long, items binary").dropDuplicates(["ref"])
 
@@ -192,12 +193,15 @@ def kept_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def split():
         def run(texts):
-            lines = LineSets(texts)
-            ends = np.searchsorted(lines.text, np.arange(len(texts) + 1))
-            numbers = np.array(lines.number, np.int32)
-            offsets = pa.array(ends, pa.int32())
-            return [pa.ListArray.from_arrays(offsets, pa.array(lines.refs, pa.int64())),
-                    pa.ListArray.from_arrays(offsets, pa.array(numbers, pa.int32()))]
+            refs, numbers = [], []
+            for part in portions(texts):
+                lines = LineSets(part)
+                offsets = pa.array(np.searchsorted(lines.text, np.arange(len(part) + 1)), pa.int32())
+                refs.append(pa.ListArray.from_arrays(offsets, pa.array(lines.refs, pa.int64())))
+                numbers.append(
+                    pa.ListArray.from_arrays(offsets, pa.array(lines.number, pa.int32()))
+                )
+            return [pa.concat_arrays(refs), pa.concat_arrays(numbers)] if refs else [[], []]
         return run
 
     lines = staged(
@@ -213,7 +217,7 @@ def kept_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = None
     for long, layout in ((False, SHORT_LAYOUT), (True, LONG_LAYOUT)):
         found = candidate_links(docs, "text", _postings(rarity, threshold, long),
-                                may_match(threshold), layout)
+                                may_match(threshold), layout, 1 / threshold)
         links = found if links is None else links.union(found)
     groups = staged(connected(links), "groups")
     order = Window.partitionBy("group").orderBy("place", "ref")
@@ -237,7 +241,11 @@ def kept_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _postings(rarity, threshold: float, long: bool):
-    return lambda: lambda texts: prefix_postings(texts, rarity.value, threshold, long)
+    def run(texts: list) -> np.ndarray:
+        return np.concatenate([prefix_postings(part, rarity.value, threshold, long)
+                               for part in portions(texts)])
+
+    return lambda: run
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -6,8 +6,8 @@ from (its ``ref``), so copies are one set however often they occur.
 
 1. Every task packs its postings (key, ref and a short sketch) into one binary
    row per bucket of keys; a bucket links refs that share a key and whose
-   sketches may belong to similar sets. A group adds at most one link per
-   member beyond a small size, never all its pairs.
+   sketches may belong to similar sets. It returns at most one link per ref,
+   enough to connect them, never all pairs.
 2. Linked refs form groups, found by label propagation over the links.
 3. Only members of groups send their whole sets, and every pair within a group
    is compared exactly where it lies, in blocks of bounded size.
@@ -29,67 +29,95 @@ from urbanscope.llm.common import shuffle_partitions, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SMALL = 16  # groups up to this size compare all pairs at once
+SMALL = 256  # groups up to this size compare all pairs at once
 BLOCK = 2048  # members of one group compared together
 FILTER_BITS = 22
 
 
-def link_groups(rows: np.ndarray, close: Callable) -> tuple[np.ndarray, np.ndarray]:
-    """Links between rows of equal ``key`` that connect all ``close`` pairs."""
+def link_groups(rows: np.ndarray, close: Callable, reach: float) -> tuple:
+    """Links between rows of equal ``key`` that connect all ``close`` pairs.
+
+    Rows with a ``size`` are only compared up to ``reach`` times their size.
+    """
     if not len(rows):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    rows = rows[np.lexsort((rows["ref"], rows["key"]))]
+    size = rows["size"].astype(np.int64) if "size" in rows.dtype.names else np.ones(len(rows))
+    order = np.lexsort((rows["ref"], size, rows["key"]))
+    rows, size = rows[order], size[order]
     copy = (rows["key"][1:] == rows["key"][:-1]) & (rows["ref"][1:] == rows["ref"][:-1])
-    rows = rows[np.concatenate([[True], ~copy])]
-    keys, refs = rows["key"], rows["ref"]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff(np.append(starts, len(rows)))
+    new = np.concatenate([[True], ~copy])
+    rows, size = rows[new], size[new]
+    refs, node = np.unique(rows["ref"], return_inverse=True)
+    starts = np.flatnonzero(np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]]))
+    counts = np.diff(np.append(starts, len(rows)))
     left, right = [], []
-    behind = np.repeat(starts + sizes, sizes)  # end of each row's group
-    small = np.repeat(sizes <= SMALL, sizes)
+    end = np.where(np.repeat(counts <= SMALL, counts), np.repeat(starts + counts, counts), 0)
+    most = size * reach + 1e-9
     at = np.arange(len(rows))
     for distance in range(1, SMALL):
-        at = at[small[at] & (at + distance < behind[at])]
+        at = at[at + distance < end[at]]
+        at = at[size[at + distance] <= most[at]]  # sizes ascend within a key
         if not len(at):
             break
         hit = at[close(rows[at], rows[at + distance])]
-        left.append(refs[hit])
-        right.append(refs[hit + distance])
-    for g in np.flatnonzero(sizes > SMALL):
-        part = rows[starts[g]:starts[g] + sizes[g]]
-        a, b = spanning_links(part, close)
-        left.append(part["ref"][a])
-        right.append(part["ref"][b])
-    a, b = np.concatenate(left or [refs[:0]]), np.concatenate(right or [refs[:0]])
-    return np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
-
-
-def spanning_links(rows: np.ndarray, close: Callable) -> tuple[list, list]:
+        left.append(node[hit])
+        right.append(node[hit + distance])
+    for g in np.flatnonzero(counts > SMALL):
+        part = slice(starts[g], starts[g] + counts[g])
+        a, b = spanning_links(rows[part], size[part], close, reach)
+        left.append(node[part][a])
+        right.append(node[part][b])
+    root = forest(len(refs), np.concatenate([node[:0], *left]), np.concatenate([node[:0], *right]))
+    linked = np.flatnonzero(root != np.arange(len(refs)))
+    return refs[linked], refs[root[linked]]
+
+
+def forest(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest node connected to each of ``n`` nodes."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[left], root[right])
+        before = root.copy()
+        for side in (left, right):
+            np.minimum.at(root, before[side], low)
+            np.minimum.at(root, side, low)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
+def spanning_links(rows: np.ndarray, size: np.ndarray, close: Callable, reach: float) -> tuple:
     """Links that connect exactly what all close pairs of ``rows`` connect.
 
-    Each row outside the largest class is compared with all rows of other
+    Every row outside the largest class is compared with all rows of other
     classes, so a group of near copies needs few comparisons, not all pairs.
     """
-    label, done = np.arange(len(rows)), np.zeros(len(rows), bool)
+    n = len(rows)
+    label, done, largest = np.arange(n), np.zeros(n, bool), -1
+    low = np.searchsorted(size, size / reach - 1e-9, side="left")
+    high = np.searchsorted(size, size * reach + 1e-9, side="right")
     left, right = [], []
-    for _ in range(len(rows)):
-        largest = np.bincount(label).argmax()
+    while True:
         open_rows = np.flatnonzero(~done & (label != largest))
         if not len(open_rows):
-            break
-        i = int(open_rows[0])
-        done[i] = True
-        others = np.flatnonzero(label != label[i])
-        hits = others[close(rows[i:i + 1], rows[others])]
-        joined, first = np.unique(label[hits], return_index=True)
-        left += [i] * len(joined)
-        right += hits[first].tolist()
-        label[np.isin(label, joined)] = label[i]
-    return left, right
+            return left, right
+        for i in open_rows.tolist():
+            if label[i] == largest:
+                continue
+            done[i] = True
+            others = np.arange(low[i], high[i])
+            others = others[label[others] != label[i]]
+            hits = others[close(rows[i:i + 1], rows[others])]
+            if len(hits):
+                joined, first = np.unique(label[hits], return_index=True)
+                left += [i] * len(joined)
+                right += hits[first].tolist()
+                label[np.isin(label, joined)] = label[i]
+                largest = np.bincount(label).argmax()
 
 
 def candidate_links(docs: DataFrame, text: str, postings: Callable, close: Callable,
-                    layout: np.dtype) -> DataFrame:
+                    layout: np.dtype, reach: float = 1.0) -> DataFrame:
     """Links ``hi``, ``lo`` between refs. ``postings()`` returns a function from
     texts to an array of ``layout``: ``key``, ``ref`` and what ``close`` reads."""
     buckets = shuffle_partitions(docs.sparkSession)
@@ -108,8 +136,8 @@ def candidate_links(docs: DataFrame, text: str, postings: Callable, close: Calla
             ], names=["bucket", "rows"])
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
-        a, b = link_groups(np.frombuffer(b"".join(part["rows"]), layout), close)
-        return pd.DataFrame({"hi": a, "lo": b}).drop_duplicates()
+        a, b = link_groups(np.frombuffer(b"".join(part["rows"]), layout), close, reach)
+        return pd.DataFrame({"hi": a, "lo": b})
 
     packed = docs.select(text).mapInArrow(scatter, "bucket int, rows binary")
     return packed.groupBy("bucket").applyInPandas(link, "hi long, lo long")
@@ -203,6 +231,7 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
     block, each pair of blocks in a place of its own.
     """
     spark = members.sparkSession
+    members = staged(members, "members")
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("ref"), F.col("blocks")).cast("int")
     dealt = (
