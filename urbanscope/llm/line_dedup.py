@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from urbanscope.llm.common import map_text, portions, staged
+from urbanscope.llm.common import arrow_type, portions, staged
 from urbanscope.llm.similarity import (
     candidate_links, connected, exact_links, in_filter, key_filter,
 )
@@ -49,27 +49,33 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class LineSets:
-    """The lines with words of some texts, each as its distinct words' hashes."""
+    """The lines with words of some texts, each as its distinct words' hashes.
 
-    def __init__(self, texts: list):
-        words, sizes, self.text, self.number = [], [], [], []
+    With a table of word ``rarity`` the words of a line go from rare to common.
+    """
+
+    def __init__(self, texts: list, rarity: np.ndarray | None = None):
+        seen: dict[bytes, int] = {}
+        codes, sizes, self.text, self.number = [], [], [], []
         for i, text in enumerate(texts):
             for number, line in enumerate((text or "").lower().encode().split(b"\n")):
                 found = line.split()
                 if found:
-                    words += found
+                    codes += [seen.setdefault(w, len(seen)) for w in found]
                     sizes.append(len(found))
                     self.text.append(i)
                     self.number.append(number)
-        tokens = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        line = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((tokens, line))
-        tokens, line = tokens[order], line[order]
-        new = np.ones(len(tokens), bool)
-        new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-        self.tokens, self.line = tokens[new], line[new]
+        words = np.fromiter(map(xxh3_64_intdigest, seen), np.uint64, len(seen))
+        order = np.lexsort((words,) if rarity is None else (words, rarity[slots(words)]))
+        place = np.empty(len(seen), np.uint64)
+        place[order] = np.arange(len(seen), dtype=np.uint64)
+        line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+        both = np.sort(line << np.uint64(32) | place[np.array(codes, np.int64)])
+        both = both[np.concatenate([[True], both[1:] != both[:-1]])] if len(both) else both
+        self.tokens = words[order][(both & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+        self.line = (both >> np.uint64(32)).astype(np.int64)
         self.sizes = np.bincount(self.line, minlength=len(sizes)).astype(np.int64)
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(np.int64)
+        self.starts = (np.cumsum(self.sizes) - self.sizes).astype(np.int64)
         # the sum of mixed words does not depend on their order
         self.refs = mix(np.add.reduceat(mix(self.tokens), self.starts)).view(np.int64) \
             if len(sizes) else np.zeros(0, np.int64)
@@ -78,51 +84,70 @@ class LineSets:
         return self.tokens[self.starts[i]:self.starts[i] + self.sizes[i]]
 
 
-def word_rarity(docs: DataFrame, text: str) -> np.ndarray:
-    """How many lines hold each word, in a table of fixed size that words share by hash."""
-    size = (1 << RARITY_BITS) // RARITY_ROWS
+def read_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Every line with words (``doc_id``, ``ref``, ``number``), and word rarity.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Rarity is how many lines hold each word, in a table of fixed size that
+    words share by hash. Both come from one pass over the texts.
+    """
+    width = (1 << RARITY_BITS) // RARITY_ROWS
+    id_type = arrow_type(docs.schema["doc_id"].dataType)
+    names = ["doc_id", "refs", "numbers", "part", "counts"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            for texts in portions(batch.column(0).to_pylist()):
-                total += np.bincount(slots(LineSets(texts).tokens), minlength=len(total))
+            at = 0
+            for texts in portions(batch.column("text").to_pylist()):
+                lines = LineSets(texts)
+                total += np.bincount(slots(lines.tokens), minlength=len(total))
+                ends = pa.array(np.searchsorted(lines.text, np.arange(len(texts) + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(at, len(texts)),
+                    pa.ListArray.from_arrays(ends, pa.array(lines.refs, pa.int64())),
+                    pa.ListArray.from_arrays(ends, pa.array(lines.number, pa.int32())),
+                    pa.nulls(len(texts), pa.int32()), pa.nulls(len(texts), pa.binary()),
+                ], names=names)
+                at += len(texts)
         yield pa.RecordBatch.from_arrays([
-            pa.array(range(RARITY_ROWS), pa.int32()),
-            pa.array([r.tobytes() for r in total.reshape(RARITY_ROWS, size)], pa.binary()),
-        ], names=["part", "counts"])
+            pa.nulls(RARITY_ROWS, id_type), pa.nulls(RARITY_ROWS, pa.list_(pa.int64())),
+            pa.nulls(RARITY_ROWS, pa.list_(pa.int32())), pa.array(range(RARITY_ROWS), pa.int32()),
+            pa.array([r.tobytes() for r in total.reshape(RARITY_ROWS, width)], pa.binary()),
+        ], names=names)
 
     def add(part: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int64) for c in part["counts"])
         return pd.DataFrame({"part": part["part"].iloc[:1], "counts": [total.tobytes()]})
 
-    schema = "part int, counts binary"
-    rows = docs.select(text).mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema)
-    parts = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in rows.collect()}
-    return np.concatenate([parts.get(i, np.zeros(size, np.int64)) for i in range(RARITY_ROWS)])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = staged(docs.mapInArrow(
+        split, f"doc_id {kind}, refs array<bigint>, numbers array<int>, part int, counts binary"
+    ), "lines")
+    lines = rows.where("part is null").select(
+        "doc_id", F.explode(F.arrays_zip("refs", "numbers")).alias("line")
+    ).select("doc_id", F.col("line.refs").alias("ref"), F.col("line.numbers").alias("number"))
+    counts = rows.where("part is not null").select("part", "counts")
+    parts = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in
+             counts.groupBy("part").applyInPandas(add, "part int, counts binary").collect()}
+    none = np.zeros(width, np.int64)
+    return lines, np.concatenate([parts.get(i, none) for i in range(RARITY_ROWS)])
 
 
 def slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens & np.uint64((1 << RARITY_BITS) - 1)).astype(np.int64)
 
 
-def prefix_postings(texts: list, rarity: np.ndarray, threshold: float, long: bool) -> np.ndarray:
+def prefix_postings(lines: LineSets, threshold: float, long: bool) -> np.ndarray:
     """The rarest words of each line, as many as a similar line must share one of."""
-    lines = LineSets(texts)
     # A long line's partners may be a little shorter than LONG.
     chosen = lines.sizes >= int(threshold * LONG) if long else lines.sizes < LONG
-    inside = chosen[lines.line]
-    tokens, line = lines.tokens[inside], lines.line[inside]
-    order = np.lexsort((tokens, rarity[slots(tokens)], line))
-    tokens, line = tokens[order], line[order]
-    starts = np.concatenate([[0], np.cumsum(np.where(chosen, lines.sizes, 0))[:-1]]).astype(np.int64) \
-        if len(chosen) else lines.starts
-    at = np.arange(len(tokens)) - starts[line]
-    size = lines.sizes[line]
-    first = at <= size - np.ceil(threshold * size - 1e-9)
-    out = np.zeros(int(first.sum()), LONG_LAYOUT if long else SHORT_LAYOUT)
-    out["key"] = tokens[first] >> np.uint64(32)
-    out["ref"], out["size"], out["at"] = lines.refs[line[first]], size[first], at[first]
+    size = lines.sizes[lines.line]
+    at = np.arange(len(lines.tokens)) - lines.starts[lines.line]
+    first = np.flatnonzero(chosen[lines.line] & (at <= size - np.ceil(threshold * size - 1e-9)))
+    line = lines.line[first]
+    out = np.zeros(len(first), LONG_LAYOUT if long else SHORT_LAYOUT)
+    out["key"] = lines.tokens[first] >> np.uint64(32)
+    out["ref"], out["size"], out["at"] = lines.refs[line], size[first], at[first]
     if long:
         sketches = np.zeros((len(chosen), 128), np.uint8)
         for i in np.flatnonzero(chosen):
@@ -130,14 +155,14 @@ def prefix_postings(texts: list, rarity: np.ndarray, threshold: float, long: boo
             lowest = np.min([(high[k:k + 1024, None] * _FACTORS).min(axis=0)
                              for k in range(0, len(high), 1024)], axis=0)
             sketches[i] = lowest >> np.uint32(24)
-        out["sketch"] = sketches[line[first]]
-    elif len(tokens):
+        out["sketch"] = sketches[line]
+    elif len(first):
         # A bit flips for every word, so as many bits differ as words at most.
-        bit = (mix(lines.tokens) >> np.uint64(57)).astype(np.uint64)
+        bit = mix(lines.tokens) >> np.uint64(57)
         flip = np.uint64(1) << (bit & np.uint64(63))
         for half in (0, 1):
             part = np.where(bit >> np.uint64(6) == half, flip, np.uint64(0))
-            out["bits"][:, half] = np.bitwise_xor.reduceat(part, lines.starts)[line[first]]
+            out["bits"][:, half] = np.bitwise_xor.reduceat(part, lines.starts)[line]
     return out
 
 
@@ -191,34 +216,24 @@ def kept_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    def split():
-        def run(texts):
-            refs, numbers = [], []
+    lines, rarity = read_lines(docs)
+    first = staged(
+        lines.groupBy("ref").agg(F.min(F.struct("doc_id", "number")).alias("place")), "first-lines"
+    )
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+
+    def postings():
+        def run(texts: list) -> list[np.ndarray]:
+            found = []
             for part in portions(texts):
-                lines = LineSets(part)
-                offsets = pa.array(np.searchsorted(lines.text, np.arange(len(part) + 1)), pa.int32())
-                refs.append(pa.ListArray.from_arrays(offsets, pa.array(lines.refs, pa.int64())))
-                numbers.append(
-                    pa.ListArray.from_arrays(offsets, pa.array(lines.number, pa.int32()))
-                )
-            return [pa.concat_arrays(refs), pa.concat_arrays(numbers)] if refs else [[], []]
+                sets = LineSets(part, shared.value)
+                found.append([prefix_postings(sets, threshold, long) for long in (False, True)])
+            return [np.concatenate(x) for x in zip(*found)]
         return run
 
-    lines = staged(
-        map_text(docs, "text", split, [("refs", "array<bigint>"), ("numbers", "array<int>")])
-        .select("doc_id", F.explode(F.arrays_zip("refs", "numbers")).alias("line"))
-        .select("doc_id", F.col("line.refs").alias("ref"), F.col("line.numbers").alias("number")),
-        "lines",
-    )
-    first = staged(
-        lines.groupBy("ref").agg(F.min(F.struct("doc_id", "number")).alias("place")), "first-lines"
+    links = candidate_links(
+        docs, "text", postings, may_match(threshold), [SHORT_LAYOUT, LONG_LAYOUT], 1 / threshold
     )
-    rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs, "text"))
-    links = None
-    for long, layout in ((False, SHORT_LAYOUT), (True, LONG_LAYOUT)):
-        found = candidate_links(docs, "text", _postings(rarity, threshold, long),
-                                may_match(threshold), layout, 1 / threshold)
-        links = found if links is None else links.union(found)
     groups = staged(connected(links), "groups")
     order = Window.partitionBy("group").orderBy("place", "ref")
     ranked = groups.join(first, "ref").select(
@@ -240,14 +255,6 @@ def kept_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _postings(rarity, threshold: float, long: bool):
-    def run(texts: list) -> np.ndarray:
-        return np.concatenate([prefix_postings(part, rarity.value, threshold, long)
-                               for part in portions(texts)])
-
-    return lambda: run
-
-
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with repeated lines cut out of each text; lines without words stay."""

@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     depth = prefix_depth(threshold, RECALL)
     links = candidate_links(
-        docs, text, lambda: lambda texts: forest_postings(texts, depth), may_be_similar, LAYOUT
+        docs, text, lambda: lambda texts: [forest_postings(texts, depth)], may_be_similar, [LAYOUT]
     )
     groups = staged(connected(links), "groups")
     members = linked_sets(docs, text, groups).join(groups, "ref").withColumn("rank", F.lit(0).cast("long"))

@@ -41,13 +41,17 @@ def link_groups(rows: np.ndarray, close: Callable, reach: float) -> tuple:
     """
     if not len(rows):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    size = rows["size"].astype(np.int64) if "size" in rows.dtype.names else np.ones(len(rows))
-    order = np.lexsort((rows["ref"], size, rows["key"]))
-    rows, size = rows[order], size[order]
-    copy = (rows["key"][1:] == rows["key"][:-1]) & (rows["ref"][1:] == rows["ref"][:-1])
-    new = np.concatenate([[True], ~copy])
-    rows, size = rows[new], size[new]
+    size = rows["size"].astype(np.int64) if "size" in rows.dtype.names else np.ones(len(rows), np.int64)
     refs, node = np.unique(rows["ref"], return_inverse=True)
+    keys, key = np.unique(rows["key"], return_inverse=True)
+    # one row per key and ref, since copies of a text or line have the same
+    _, new = np.unique(key * len(refs) + node, return_index=True)
+    # keys that occur once link nothing
+    new = new[np.bincount(key[new], minlength=len(keys))[key[new]] > 1]
+    new = new[np.argsort(key[new] * (int(size.max()) + 1) + size[new].astype(np.int64), kind="stable")]
+    if not len(new):
+        return refs[:0], refs[:0]
+    rows, size, node = rows[new], size[new], node[new]
     starts = np.flatnonzero(np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]]))
     counts = np.diff(np.append(starts, len(rows)))
     left, right = [], []
@@ -117,30 +121,35 @@ def spanning_links(rows: np.ndarray, size: np.ndarray, close: Callable, reach: f
 
 
 def candidate_links(docs: DataFrame, text: str, postings: Callable, close: Callable,
-                    layout: np.dtype, reach: float = 1.0) -> DataFrame:
-    """Links ``hi``, ``lo`` between refs. ``postings()`` returns a function from
-    texts to an array of ``layout``: ``key``, ``ref`` and what ``close`` reads."""
+                    layouts: list[np.dtype], reach: float = 1.0) -> DataFrame:
+    """Links ``hi``, ``lo`` between refs.
+
+    ``postings()`` returns a function from texts to one array per layout, with
+    the fields ``key``, ``ref`` and those that ``close`` reads. Only postings
+    of the same layout are compared.
+    """
     buckets = shuffle_partitions(docs.sparkSession)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = postings()
         for batch in batches:
-            rows = function(batch.column(0).to_pylist())
-            place = (rows["key"] % np.array(buckets, rows["key"].dtype)).astype(np.int64)
-            rows = rows[np.argsort(place, kind="stable")]
-            ends = np.cumsum(np.bincount(place, minlength=buckets))
-            used = np.flatnonzero(np.diff(np.concatenate([[0], ends])))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(used, pa.int32()),
-                pa.array([rows[ends[b - 1] if b else 0:ends[b]].tobytes() for b in used], pa.binary()),
-            ], names=["bucket", "rows"])
+            for layout, rows in enumerate(function(batch.column(0).to_pylist())):
+                place = (rows["key"] % np.array(buckets, rows["key"].dtype)).astype(np.int64)
+                rows = rows[np.argsort(place, kind="stable")]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=buckets))])
+                used = np.flatnonzero(np.diff(ends))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(used, pa.int32()), pa.array([layout] * len(used), pa.int32()),
+                    pa.array([rows[ends[b]:ends[b + 1]].tobytes() for b in used], pa.binary()),
+                ], names=["bucket", "layout", "rows"])
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
-        a, b = link_groups(np.frombuffer(b"".join(part["rows"]), layout), close, reach)
+        rows = np.frombuffer(b"".join(part["rows"]), layouts[part["layout"].iloc[0]])
+        a, b = link_groups(rows, close, reach)
         return pd.DataFrame({"hi": a, "lo": b})
 
-    packed = docs.select(text).mapInArrow(scatter, "bucket int, rows binary")
-    return packed.groupBy("bucket").applyInPandas(link, "hi long, lo long")
+    packed = docs.select(text).mapInArrow(scatter, "bucket int, layout int, rows binary")
+    return packed.groupBy("bucket", "layout").applyInPandas(link, "hi long, lo long")
 
 
 def connected(links: DataFrame) -> DataFrame:
