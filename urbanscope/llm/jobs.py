@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from urbanscope.llm.common import id_fold, staged
 from urbanscope.llm.compression_rules import compression_verdicts
 from urbanscope.llm.decontamination import benchmark_leaks
+from urbanscope.llm.hidden_markov import likelihoods
 from urbanscope.llm.line_dedup import kept_lines
 from urbanscope.llm.near_duplicates import near_duplicates
 from urbanscope.llm.packing import pack_pieces, token_pieces
@@ -103,3 +104,12 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", count.alias("n_lines"), (count - F.size(stay)).alias("n_removed"),
         stay.alias("kept_lines"),
     )
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each whole text, learned from four folds of five."""
+    docs = read(spark, data_dir).select("doc_id", "text")
+    return likelihoods(docs, docs.where(id_fold("doc_id", 5) != 1)).select(
+        "doc_id", (id_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
+        "train_tokens", "base_score", "score",
+    )
