@@ -14,6 +14,7 @@ from urbanscope.llm.line_dedup import kept_lines
 from urbanscope.llm.near_duplicates import near_duplicates
 from urbanscope.llm.packing import pack_pieces, token_pieces
 from urbanscope.llm.quality_model import fit_quality, quality_scores, text_statistics
+from urbanscope.llm.repeated_passages import without_repeated_passages
 from urbanscope.llm.sharding import balanced_shards
 from urbanscope.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -113,3 +114,8 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (id_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
         "train_tokens", "base_score", "score",
     )
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when 50-byte passages of earlier documents go."""
+    return without_repeated_passages(read(spark, data_dir).select("doc_id", "text"))
