@@ -29,11 +29,11 @@ def recount(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose probability of being toxic is below one half."""
+    """Documents whose probability of being toxic is not above one half (all, without labels)."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = fit_toxicity(docs, labels)
     scored = toxicity_scores(docs.withColumn("_scored", F.col("text")), model, "_scored", "_toxic")
-    return scored.where("_toxic < 0.5").select(*docs.columns)
+    return scored.where("_toxic <= 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
