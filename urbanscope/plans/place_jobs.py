@@ -106,9 +106,11 @@ def save_place_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbered = number_rows(df, ["first_category", "list_pos"])
     out = os.path.join(new_work_dir(spark, "save_place_list"), "places")
+    # Each file holds one range of the list, and file names follow the ranges.
     sinks.write_json_lines(
         numbered.select("seq", "id", "title", "categories", "coords", "subway",
-                        "favorites_count", "comments_count"),
+                        "favorites_count", "comments_count")
+        .repartitionByRange("seq").sortWithinPartitions("seq"),
         out,
     )
     return numbered.select("seq", "list_pos", "id", "title", "first_category")

@@ -109,21 +109,6 @@ def detail_fetches(details: DataFrame) -> DataFrame:
     )
 
 
-def readable_detail(details: DataFrame) -> DataFrame:
-    """Rows whose body is a JSON object with a non-null integer id (status not checked)."""
-    parsed = F.from_json(F.col("body"), DETAIL_SCHEMA)
-    return details.withColumn("d", parsed).filter(F.col("d.id").isNotNull())
-
-
-def current_details(details: DataFrame) -> DataFrame:
-    """The latest valid detail per ``place_id``, with ``request_id``,
-    ``fetched_at``, ``city`` and the parsed record ``d``."""
-    fetches = detail_fetches(details).select(
-        "place_id", "request_id", "fetched_at", "city", "d", "valid"
-    )
-    return latest_valid(fetches, ["place_id"])
-
-
 def detail_columns(d: str = "d") -> list[Column]:
     """The flat detail fields read by the catalogue jobs."""
     return [
