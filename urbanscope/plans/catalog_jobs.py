@@ -37,8 +37,10 @@ def collect_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = catalog.place_ids(pages)
     out = new_work_dir(spark, "collect_place_ids")
     sinks.write_json_lines(ids, os.path.join(out, "ids"), partition_by=["city"])
-    report = catalog.catalog_fetches(pages).groupBy("city").agg(
-        F.count(F.lit(1)).alias("fetches"), F.count_if("valid").alias("valid_fetches")
+    read = catalog.counted_pages(pages).select("city", F.lit(True).alias("read"))
+    skipped = catalog.skipped_pages(pages).select("city", F.lit(False).alias("read"))
+    report = read.union(skipped).groupBy("city").agg(
+        F.count_if("read").alias("pages_read"), F.count_if(~F.col("read")).alias("pages_skipped")
     )
     report.write.parquet(os.path.join(out, "report"))
     saved = spark.read.schema("seq bigint, id bigint, title string, city string").json(
