@@ -33,7 +33,9 @@ RARITY_ROWS = 64  # rows that carry the counts of a task
 # for certain; in longer ones too many words may differ for 128 bits, so they
 # carry 128 MinHash bytes, which miss a similar pair once in 10^7.
 LONG = 160
+LONG_WORD = 64  # bytes; longer words are hashed one by one
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
+_ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 _RNG = np.random.default_rng(5)
 _FACTORS = _RNG.integers(1, 2**31, 128, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -48,37 +50,58 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word of ``data``, eight bytes of all words at a time."""
+    padded = data + bytes(8)
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = sizes.astype(np.uint64) * _PRIME
+    left = np.flatnonzero(sizes <= LONG_WORD)
+    at = 0
+    while len(left):
+        rest = np.minimum(sizes[left] - at, 8).astype(np.uint64)
+        block = eight[starts[left] + at] & (_ONES >> (np.uint64(64) - np.uint64(8) * rest))
+        hashes[left] = mix(hashes[left] ^ block)
+        at += 8
+        left = left[sizes[left] > at]
+    for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+        hashes[i] = xxh3_64_intdigest(data[starts[i]:starts[i] + sizes[i]])
+    return hashes
+
+
 class LineSets:
     """The lines with words of some texts, each as its distinct words' hashes.
 
     With a table of word ``rarity`` the words of a line go from rare to common.
+    ``text`` and ``number`` say which text a line is from and its place there.
     """
 
     def __init__(self, texts: list, rarity: np.ndarray | None = None):
-        seen: dict[bytes, int] = {}
-        codes, sizes, self.text, self.number = [], [], [], []
-        for i, text in enumerate(texts):
-            for number, line in enumerate((text or "").lower().encode().split(b"\n")):
-                found = line.split()
-                if found:
-                    codes += [seen.setdefault(w, len(seen)) for w in found]
-                    sizes.append(len(found))
-                    self.text.append(i)
-                    self.number.append(number)
-        words = np.fromiter(map(xxh3_64_intdigest, seen), np.uint64, len(seen))
-        order = np.lexsort((words,) if rarity is None else (words, rarity[slots(words)]))
-        place = np.empty(len(seen), np.uint64)
-        place[order] = np.arange(len(seen), dtype=np.uint64)
-        line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-        both = np.sort(line << np.uint64(32) | place[np.array(codes, np.int64)])
+        raw = "\n".join([t or "" for t in texts]).lower().encode() + b"\n"
+        data = np.frombuffer(raw, np.uint8)
+        space = (data == 32) | (data - np.uint8(9) < 5)
+        edges = np.flatnonzero(np.diff(space, prepend=True))  # word starts and ends in turn
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        words, codes = np.unique(word_hashes(raw, starts, sizes), return_inverse=True)
+
+        line = np.searchsorted(np.flatnonzero(data == 10), starts)
+        new = np.diff(line, prepend=-1) > 0
+        used, line = line[new], np.cumsum(new) - 1
+        first = np.cumsum([0] + [(t or "").count("\n") + 1 for t in texts])
+        self.text = np.searchsorted(first, used, side="right") - 1
+        self.number = used - first[self.text]
+
+        order = np.arange(len(words)) if rarity is None else np.lexsort((words, rarity[slots(words)]))
+        place = np.empty(len(words), np.uint64)
+        place[order] = np.arange(len(words), dtype=np.uint64)
+        both = np.sort(line.astype(np.uint64) << np.uint64(32) | place[codes])
         both = both[np.concatenate([[True], both[1:] != both[:-1]])] if len(both) else both
         self.tokens = words[order][(both & np.uint64(0xFFFFFFFF)).astype(np.int64)]
         self.line = (both >> np.uint64(32)).astype(np.int64)
-        self.sizes = np.bincount(self.line, minlength=len(sizes)).astype(np.int64)
+        self.sizes = np.bincount(self.line, minlength=len(used)).astype(np.int64)
         self.starts = (np.cumsum(self.sizes) - self.sizes).astype(np.int64)
         # the sum of mixed words does not depend on their order
         self.refs = mix(np.add.reduceat(mix(self.tokens), self.starts)).view(np.int64) \
-            if len(sizes) else np.zeros(0, np.int64)
+            if len(used) else np.zeros(0, np.int64)
 
     def items(self, i: int) -> np.ndarray:
         return self.tokens[self.starts[i]:self.starts[i] + self.sizes[i]]
@@ -141,6 +164,9 @@ def prefix_postings(lines: LineSets, threshold: float, long: bool) -> np.ndarray
     """The rarest words of each line, as many as a similar line must share one of."""
     # A long line's partners may be a little shorter than LONG.
     chosen = lines.sizes >= int(threshold * LONG) if long else lines.sizes < LONG
+    once = np.zeros(len(chosen), bool)  # copies of a line have the same postings
+    once[np.unique(lines.refs, return_index=True)[1]] = True
+    chosen &= once
     size = lines.sizes[lines.line]
     at = np.arange(len(lines.tokens)) - lines.starts[lines.line]
     first = np.flatnonzero(chosen[lines.line] & (at <= size - np.ceil(threshold * size - 1e-9)))

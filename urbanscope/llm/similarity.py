@@ -39,6 +39,9 @@ def link_groups(rows: np.ndarray, close: Callable, reach: float) -> tuple:
 
     Rows with a ``size`` are only compared up to ``reach`` times their size.
     """
+    # keys that occur once link nothing
+    _, key, counts = np.unique(rows["key"], return_inverse=True, return_counts=True)
+    rows = rows[counts[key] > 1]
     if not len(rows):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     size = rows["size"].astype(np.int64) if "size" in rows.dtype.names else np.ones(len(rows), np.int64)
@@ -46,7 +49,7 @@ def link_groups(rows: np.ndarray, close: Callable, reach: float) -> tuple:
     keys, key = np.unique(rows["key"], return_inverse=True)
     # one row per key and ref, since copies of a text or line have the same
     _, new = np.unique(key * len(refs) + node, return_index=True)
-    # keys that occur once link nothing
+    # nor do keys of one ref only
     new = new[np.bincount(key[new], minlength=len(keys))[key[new]] > 1]
     new = new[np.argsort(key[new] * (int(size.max()) + 1) + size[new].astype(np.int64), kind="stable")]
     if not len(new):
