@@ -194,7 +194,7 @@ def reconcile_counts(pages: DataFrame, details: DataFrame) -> DataFrame:
 
 def scan_detail_json(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readable detail bodies as flat rows, and the rejects with their raw body."""
-    parsed = details.withColumn("d", F.from_json(F.col("body"), R.DETAIL_SCHEMA))
+    parsed = details.withColumn("d", R.parse_json(F.col("body"), R.DETAIL_SCHEMA))
     readable = parsed.filter(F.col("d.id").isNotNull()).select(
         "request_id", F.col("d.id").alias("id"), *R.detail_columns("d")
     )

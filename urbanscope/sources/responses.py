@@ -36,10 +36,20 @@ NEARBY_RESULT_SCHEMA = (
 NEARBY_RESULTS_SCHEMA = "array<string>"
 
 
+def parse_json(text: Column, schema: str) -> Column:
+    """``text`` read with ``schema``; null unless it holds exactly one JSON value.
+
+    ``from_json`` alone stops after the first value and ignores what follows
+    it. As the only element of an array, that value must be the whole text.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(F.size(values) == 1, F.from_json(text, schema))
+
+
 def parse_catalog_page(body: Column) -> Column:
     """The page's ``results`` as an array of JSON texts; null unless the body
     is a JSON object whose ``results`` is an array."""
-    return F.from_json(body, CATALOG_PAGE_SCHEMA)["results"]
+    return parse_json(body, CATALOG_PAGE_SCHEMA)["results"]
 
 
 def catalog_page_fetches(pages: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ def detail_fetches(details: DataFrame) -> DataFrame:
     A detail is valid when its status is 200 and its body is a JSON object
     with a non-null integer ``id``.
     """
-    parsed = F.from_json(F.col("body"), DETAIL_SCHEMA)
+    parsed = parse_json(F.col("body"), DETAIL_SCHEMA)
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
         .when(F.col("body").isNull(), F.lit("null_body"))
@@ -130,7 +140,7 @@ def nearby_page_status(pages: DataFrame) -> DataFrame:
     A page is readable when its status is OK and ``results`` parses as a JSON
     array; an OK page whose results do not parse is rejected.
     """
-    parsed = F.from_json(F.col("results"), NEARBY_RESULTS_SCHEMA)
+    parsed = parse_json(F.col("results"), NEARBY_RESULTS_SCHEMA)
     ok = F.col("status") == "OK"
     return (
         pages.withColumn("results_list", F.when(ok, parsed))
