@@ -43,6 +43,13 @@ def test_similar_places_excludes_same_point(spark):
     assert got == {1: 1, 2: 1, 3: 2, 4: 0, 5: 0, 6: 0}
 
 
+def test_neighbours_across_the_date_line(spark):
+    df = _places(spark, [(1, "park", 0.0, 179.999), (2, "park", 0.0, -179.999),
+                         (3, "park", 0.0, 180.0), (4, "park", 0.0, 0.0)])
+    got = {r["id"]: r["similar_nearby"] for r in P.similar_places_nearby(df).collect()}
+    assert got == {1: 2, 2: 2, 3: 2, 4: 0}
+
+
 def test_category_count_counts_repeats_and_zero_distance(spark):
     places = spark.createDataFrame(
         [(1, ["bar", "bar"], (60.0, 30.0)), (2, ["bar"], (60.0, 30.01795)),
