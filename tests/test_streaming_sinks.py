@@ -52,11 +52,25 @@ def test_upsert_survives_restart_and_matches_batch(spark, sf_dir):
     _land(inserts.filter(F.col("ingest_seq") <= half), source, 1)
     table = incremental.upsert_venue_table(spark, source, out)
     got = spark.read.parquet(table).select("types", "id", "ingest_seq").collect()
-    want = V.latest_version(inserts.filter("types <> '' and id is not null")).select(
+    want = V.latest_version(inserts.filter("types is not null and id is not null")).select(
         "types", "id", "ingest_seq").collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want])
 
 
+def test_empty_type_lists_are_stored_and_batches_replay(spark, sf_dir):
+    rows = read_table(spark, sf_dir, "venue_inserts").limit(40).withColumn(
+        "types", F.when(F.col("ingest_seq") % 3 == 0, "").otherwise(F.col("types")))
+    rows = V.latest_version(V.enforce_schema(rows)[0]).persist()
+    work = tempfile.mkdtemp(prefix="replay-")
+    table = os.path.join(work, "table")
+    want = sorted((r["types"], r["id"]) for r in rows.collect())
+    assert want[0][0] == ""
+    for stage in ("first", "first", "second"):  # a batch replayed, then its rows sent again
+        incremental.merge_into_venue_table(spark, rows, table, os.path.join(work, stage))
+        got = spark.read.parquet(table).select("types", "id").collect()
+        assert sorted(map(tuple, got)) == want
+
+
 def test_csv_and_json_round_trip(spark):
     # made-up rows with awkward text: quotes, commas, new lines, Cyrillic, nulls
     rows = [("a", 'say "hi", then\nleave', 1.5, None), ("b", "Садовая, 1", None, 3),

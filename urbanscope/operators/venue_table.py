@@ -45,9 +45,18 @@ def enforce_schema(inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
+def type_folder(types: str = "types") -> F.Column:
+    """The partition value of a type list.
+
+    A partition folder cannot tell the empty text from null, so tables are
+    partitioned by this prefixed value and keep ``types`` inside their files.
+    """
+    return F.concat(F.lit("t="), F.col(types))
+
+
 def latest_version(rows: DataFrame, key: list[str] = KEY, seq: str = "ingest_seq") -> DataFrame:
-    """The row with the highest ``seq`` per key, via one map-side combined
-    ``max_by`` aggregation (no sort of a hot key's versions)."""
+    """The row with the highest ``seq`` per key, via one ``max_by`` aggregation
+    that combines a key's versions before the shuffle."""
     payload = [c for c in rows.columns if c not in key]
     return (
         rows.groupBy(*key)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from urbanscope.operators import venue_table as V
 from urbanscope.session import new_work_dir
@@ -19,38 +18,27 @@ def _inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_venue_table(rows: DataFrame, path: str) -> None:
-    """Store rows partitioned by ``types``, sorted by ``id`` within each file.
+    """Store rows partitioned by type list, sorted by ``id`` within each file.
 
     Rows are range-partitioned on ``(types, id)``: a type list holding a third
     of all rows is split over several tasks by id range instead of landing in
     one, and every file covers a disjoint id range, so Parquet statistics skip
-    files and row groups on id lookups. An empty ``types`` value would come
-    back as null from a partition folder, so such rows are rejected before
-    they reach this writer.
+    files and row groups on id lookups.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(n, "types", "id")
-        .sortWithinPartitions("types", "id")
-        .write.partitionBy("types")
+        rows.withColumn("type_folder", V.type_folder())
+        .repartitionByRange(n, "type_folder", "id")
+        .sortWithinPartitions("type_folder", "id")
+        .write.partitionBy("type_folder")
         .parquet(path)
     )
 
 
-def _accept(inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    accepted, rejects = V.enforce_schema(inserts)
-    # A partition value cannot be the empty string; reject it explicitly.
-    empty = F.col("types") == ""
-    rejects = rejects.unionByName(
-        accepted.filter(empty).withColumn("failed_column", F.lit("types"))
-    )
-    return accepted.filter(~empty), rejects
-
-
 def venue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted inserts, stored partitioned by type list; rejects saved with
     their failing column. Returns the stored rows read back."""
-    accepted, rejects = _accept(_inserts(spark, data_dir))
+    accepted, rejects = V.enforce_schema(_inserts(spark, data_dir))
     out = new_work_dir(spark, "venue_table")
     rejects.write.parquet(os.path.join(out, "rejects"))
     write_venue_table(accepted.select(*STORED_COLUMNS), os.path.join(out, "table"))
@@ -78,7 +66,7 @@ def load_venue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce the schema, reject bad rows, keep each key's latest version and
     store it. The stored table is a pure function of the input, so a re-run
     writes the same rows."""
-    accepted, rejects = _accept(_inserts(spark, data_dir))
+    accepted, rejects = V.enforce_schema(_inserts(spark, data_dir))
     latest = V.latest_version(accepted.drop("inserted_at"))
     out = new_work_dir(spark, "load_venue_table")
     rejects.write.parquet(os.path.join(out, "rejects"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from urbanscope.operators.venue_table import REQUIRED, VENUE_SCHEMA
 
 _STORED = ", ".join(name for name, _ in VENUE_SCHEMA)
-_ACCEPTED = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED) + " AND types <> ''"
+_ACCEPTED = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED)
 _LATEST = "QUALIFY row_number() OVER (PARTITION BY types, id ORDER BY ingest_seq DESC) = 1"
 
 VENUE_TABLE_SQL = f"SELECT ingest_seq, {_STORED} FROM venue_inserts WHERE {_ACCEPTED}"
@@ -46,5 +46,5 @@ SELECT types, id, ingest_seq, inserted_at, name, price_level, rating, user_ratin
        lat, lng, closest_metro, closest_metro_km, n_nearest_museums, n_nearest_art_galleries,
        n_nearest_shopping_malls, n_nearest_tourist_attractions,
        n_nearest_same_establishments, opportunity_take_away, distance_to_center_km, result
-FROM venue_inserts WHERE types IS NOT NULL AND types <> '' AND id IS NOT NULL {_LATEST}
+FROM venue_inserts WHERE types IS NOT NULL AND id IS NOT NULL {_LATEST}
 """

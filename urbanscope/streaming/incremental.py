@@ -127,9 +127,11 @@ def merge_into_venue_table(spark: SparkSession, batch: DataFrame, table: str,
     if not _exists(spark, os.path.join(staging, "_SUCCESS")):
         incoming = V.latest_version(batch)
         if _exists(spark, table):
-            stored = spark.read.parquet(table).select(*incoming.columns)
-            touched = incoming.select("types").distinct()
-            old = stored.join(touched, "types", "left_semi")
+            # the folder value lets the scan skip all other partitions
+            touched = incoming.select(V.type_folder().alias("type_folder")).distinct()
+            old = spark.read.parquet(table).join(touched, "type_folder", "left_semi").select(
+                *incoming.columns
+            )
             merged = V.latest_version(old.unionByName(incoming))
         else:
             merged = incoming
@@ -137,11 +139,12 @@ def merge_into_venue_table(spark: SparkSession, batch: DataFrame, table: str,
     staged = spark.read.parquet(staging)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        staged.repartitionByRange(n, "types", "id")
-        .sortWithinPartitions("types", "id")
+        staged.withColumn("type_folder", V.type_folder())
+        .repartitionByRange(n, "type_folder", "id")
+        .sortWithinPartitions("type_folder", "id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("types")
+        .partitionBy("type_folder")
         .parquet(table)
     )
 
@@ -157,8 +160,7 @@ def upsert_venue_table(spark: SparkSession, source: str, out_dir: str,
     inserts = _stream(spark, source, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("types").isNotNull() & (F.col("types") != "")
-                            & F.col("id").isNotNull())
+        rows = batch.filter(F.col("types").isNotNull() & F.col("id").isNotNull())
         merge_into_venue_table(spark, rows, table,
                                os.path.join(out_dir, "staging", f"batch={batch_id}"))
 
