@@ -117,7 +117,10 @@ def test_split_is_a_function_of_seed_and_id(spark, feature_table):
     other = feature_table.select("id", features.split_column("id", seed=7).alias("s")).collect()
     assert any(a[r["id"]] != r["s"] for r in other)
     share = sum(v == "test" for v in a.values()) / len(a)
-    assert 0.2 < share < 0.4
+    assert 0.2 < share < 0.4  # few ids here
+    ids = spark.range(20_000).selectExpr("concat('id', id) AS id").select(
+        features.split_column("id").alias("s"))
+    assert abs(ids.filter("s = 'test'").count() / 20_000 - 0.3) < 0.02
 
 
 def test_encode_categories_sorted_codes_and_missing(spark):
@@ -180,7 +183,7 @@ def test_chow_liu_posterior_matches_enumeration(spark):
     df = spark.createDataFrame(raw, "id string, split string, y double, a double, b double, "
                                     "c double")
     feats = ["a", "b", "c"]
-    for evidence in (["a", "b"], ["a", "b", "c"]):
+    for evidence in (["a", "b"], ["a", "b", "c"], ["c"], []):
         got = {r["id"]: r["prediction"] for r in
                chow_liu.chow_liu_predict(df, "y", feats, evidence).collect()}
         train_df = df.filter("split = 'train'")
@@ -195,6 +198,44 @@ def test_chow_liu_posterior_matches_enumeration(spark):
             assert got[r[0]] == pytest.approx(want, rel=1e-9)
 
 
+def test_chow_liu_evidence_behind_unobserved_variables(spark):
+    # y - a - b - c: each variable mostly repeats the one before it
+    rng = np.random.default_rng(4)
+    y = rng.integers(0, 3, 80)
+    chain = [y]
+    for _ in range(3):
+        chain.append(np.where(rng.random(80) < 0.85, chain[-1], rng.integers(0, 3, 80)))
+    raw = [(f"r{i}", "test" if i < 6 else "train", *map(float, row))
+           for i, row in enumerate(zip(*chain))]
+    df = spark.createDataFrame(raw, "id string, split string, y double, a double, b double, "
+                                    "c double")
+    feats = ["a", "b", "c"]
+    edges = [e[:2] for e in chow_liu.chow_liu_fit(df.filter("split = 'train'"), feats + ["y"])]
+    assert sorted(edges) == [("a", "b"), ("a", "y"), ("b", "c")]
+    train = [dict(zip(["y", *feats], r[2:])) for r in raw if r[1] == "train"]
+    values = {v: [0.0, 1.0, 2.0] for v in feats + ["y"]}
+    for evidence in (["c"], ["b"], ["a", "c"], ["b", "c"]):
+        got = {r["id"]: r["prediction"] for r in
+               chow_liu.chow_liu_predict(df, "y", feats, evidence).collect()}
+        for r in raw[:6]:
+            row = dict(zip(feats, r[3:]))
+            want = _enumerate_posterior(train, row, edges, "y", evidence, values)
+            assert got[r[0]] == pytest.approx(want, rel=1e-9)
+
+
+def test_codes_are_never_bucketed(spark):
+    # 60 stations, each with its own label
+    df = spark.createDataFrame(
+        [(f"r{i}", "test" if i >= 600 else "train", i % 60 * 100.0, i % 60 * 1.0)
+         for i in range(660)],
+        "id string, split string, y double, closest_metro double")
+    out = chow_liu.chow_liu_predict(df, "y", ["closest_metro"], ["closest_metro"])
+    tests = out.filter("split = 'test'").collect()
+    # the nearest label weighs 11 of 70 after smoothing, every other one 1 of 70
+    for r in tests:
+        assert r["prediction"] == pytest.approx((10 * r["y"] + 177000) / 70)
+
+
 def test_chow_liu_tree_matches_brute_force(feature_table):
     import itertools
 
