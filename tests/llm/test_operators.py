@@ -126,6 +126,23 @@ def test_repeated_lines_go(spark):
     assert kept == {0: [0, 1], 1: [0], 2: [], 3: [0], 4: []}
 
 
+def test_near_copies_of_lines_match_brute_force(spark):
+    rng = random.Random(4)
+    lines = []
+    for _ in range(900):  # changed copies of earlier lines, made up for the test
+        words = rng.choice(lines).split() if lines and rng.random() < 0.6 else [
+            f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(rng.choice((3, 9, 25, 170)))
+        ]
+        changed = [w if rng.random() < 0.93 else f"w{rng.randrange(300)}" for w in words]
+        lines.append(" ".join(changed))
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["kept"] for r in kept_lines(frame).collect()}
+    sets = [set(line.split()) for line in lines]
+    for i, a in enumerate(sets):
+        repeats = any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:i])
+        assert kept[i] == ([] if repeats else [0])
+
+
 def test_repeated_passages_go(docs, rows):
     seen, expected = {}, {}
     for doc_id, text, *_ in rows[:-1]:

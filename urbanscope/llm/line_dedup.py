@@ -193,14 +193,18 @@ def prefix_postings(lines: LineSets, threshold: float, long: bool) -> np.ndarray
 
 
 def may_match(threshold: float):
-    """The length, position and sketch filters for two postings of one word."""
+    """The length, position and sketch filters for two postings of one word.
+
+    Similar lines meet at every word that their first few share. The first of
+    these decides: all that they share comes from there on in both lines.
+    """
 
     def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         m, n = a["size"].astype(np.int64), b["size"].astype(np.int64)
         i, j = a["at"].astype(np.int64), b["at"].astype(np.int64)
         shared = np.ceil(threshold / (1 + threshold) * (m + n) - 1e-9)
         fits = np.minimum(m, n) >= threshold * np.maximum(m, n) - 1e-9
-        fits = fits & (np.minimum(i, j) + np.minimum(m - i, n - j) >= shared)
+        fits = fits & (np.minimum(m - i, n - j) >= shared)
         if "bits" in a.dtype.names:
             differing = np.bitwise_count(a["bits"] ^ b["bits"]).sum(axis=1)
             return fits & (differing <= m + n - 2 * shared)

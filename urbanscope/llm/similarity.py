@@ -29,7 +29,8 @@ from urbanscope.llm.common import shuffle_partitions, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SMALL = 256  # groups up to this size compare all pairs at once
+SMALL = 1024  # groups up to this size compare all pairs at once
+PENDING = 4_000_000  # links held before they are reduced to one per row
 BLOCK = 2048  # members of one group compared together
 FILTER_BITS = 22
 
@@ -57,10 +58,11 @@ def link_groups(rows: np.ndarray, close: Callable, reach: float) -> tuple:
     rows, size, node = rows[new], size[new], node[new]
     starts = np.flatnonzero(np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]]))
     counts = np.diff(np.append(starts, len(rows)))
-    left, right = [], []
+    left, right, pending = [], [], 0
     end = np.where(np.repeat(counts <= SMALL, counts), np.repeat(starts + counts, counts), 0)
     most = size * reach + 1e-9
-    at = np.arange(len(rows))
+    # a row that does not fit itself does not fit larger ones
+    at = np.flatnonzero(close(rows, rows))
     for distance in range(1, SMALL):
         at = at[at + distance < end[at]]
         at = at[size[at + distance] <= most[at]]  # sizes ascend within a key
@@ -69,6 +71,10 @@ def link_groups(rows: np.ndarray, close: Callable, reach: float) -> tuple:
         hit = at[close(rows[at], rows[at + distance])]
         left.append(node[hit])
         right.append(node[hit + distance])
+        pending += len(hit)
+        if pending > PENDING:
+            root = forest(len(refs), np.concatenate(left), np.concatenate(right))
+            left, right, pending = [np.arange(len(refs))], [root], 0
     for g in np.flatnonzero(counts > SMALL):
         part = slice(starts[g], starts[g] + counts[g])
         a, b = spanning_links(rows[part], size[part], close, reach)
