@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -72,6 +73,17 @@ def test_compression_verdicts(spark):
     assert kept == {0: True, 1: False, 2: False, 3: False, 4: False}
 
 
+def test_encoded_data_inside_long_texts(spark):
+    rng = random.Random(3)
+    prose = " ".join("".join(rng.choices("etaoinshr", k=rng.randint(1, 8))) for _ in range(2500))
+    encoded = base64.encodebytes(rng.randbytes(4096)).decode()  # made up for the test
+    texts = [prose, prose[:4096] + encoded[:4096] + prose, prose[:6144] + encoded[:4096] + prose,
+             prose + encoded[:3900]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["kept"] for r in compression_verdicts(frame).collect()}
+    assert kept == {0: True, 1: False, 2: False, 3: False}
+
+
 def test_lengths_fill_bins():
     lengths = np.array([2048, 1000, 1048, 700, 700, 648, 1, 2047])
     bins, offsets = pack_lengths(lengths, 2048)

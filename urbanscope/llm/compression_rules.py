@@ -28,8 +28,9 @@ BANDS = (  # (up to this many bytes, lowest, highest)
     (12800, 1.4, 3.4),
     (float("inf"), 1.5, 4.5),
 )
-# The same for every full chunk of CHUNK bytes of a longer text.
-CHUNK_BAND = (1.3, 3.4)
+# The same for every chunk of CHUNK bytes of a longer text. Base64 reaches 1.33
+# and base32 1.58; translated messages in 20 languages stay above 1.8.
+CHUNK_BAND = (1.6, 3.4)
 
 FIELDS = [
     ("n_words", "long"), ("word_chars", "long"), ("n_symbols", "long"), ("n_dup_lines", "long"),
@@ -68,6 +69,15 @@ def duplicate_lines(text: bytes) -> int:
     return found
 
 
+def chunk_starts(size: int) -> list[int]:
+    """Where the chunks of a text of ``size`` bytes start.
+
+    Neighbours overlap by half, so a run of CHUNK bytes fills three quarters of
+    some chunk wherever it lies. The last chunk ends with the text.
+    """
+    return [*range(0, size - CHUNK, CHUNK // 2), size - CHUNK] if size >= CHUNK else []
+
+
 def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     raw = (text or "").encode()
     words = raw.split()  # bytes split at the six ASCII spaces only
@@ -75,8 +85,7 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     ratio = len(raw) / len(compressor.compress(raw))
     chunks = [
-        CHUNK / len(compressor.compress(raw[i:i + CHUNK]))
-        for i in range(0, len(raw) - CHUNK + 1, CHUNK)
+        CHUNK / len(compressor.compress(raw[i:i + CHUNK])) for i in chunk_starts(len(raw))
     ]
     low, high = next((low, high) for most, low, high in BANDS if len(raw) <= most)
     kept = not failed and low <= ratio <= high and all(
@@ -95,8 +104,8 @@ def compression_verdicts(docs: DataFrame, text: str = "text") -> DataFrame:
     A document fails the basic rules with under 50 words or with over half of
     its words in repeated three-word windows. Of the others, those are kept
     whose ratio of raw to compressed bytes lies in the band for their length,
-    over the whole text and over every full chunk of 4 KiB. The last, shorter
-    piece of a text counts in the whole ratio only.
+    over the whole text and over every chunk of 4 KiB. Chunks overlap by half and
+    the last one ends with the text, so encoded data is found anywhere in it.
 
     A null text counts as empty and is not kept; texts under one chunk have
     null chunk ratios. Repeated rows are judged alike.
