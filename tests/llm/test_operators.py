@@ -104,6 +104,17 @@ def test_pieces_hold_the_tokens(docs, rows):
         assert b"".join(p for _, p in pieces) == np.array(ids, "<u4").tobytes()
 
 
+def test_markers_in_texts_are_one_token(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["end <|endoftext|> start", "a  <|endoftext|><|endoftext|>\n\n b", "<|endoftext|", "<|endoftext|>"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in token_pieces(frame).collect():
+        ids = tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids
+        assert np.frombuffer(r["ids"], "<u4").tolist() == ids + [0]
+
+
 def test_benchmark_words_are_found(spark, docs, rows):
     items = [(1, " ".join(rows[4][1].split()[:14])), (2, "One"), (3, None), (None, rows[9][1]), (4, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import sys
@@ -36,6 +37,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def read_added(path: str) -> dict[str, int]:
+    """The markers that a tokenizers file adds to its vocabulary, each one token."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, text: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of each document, with ``text`` replaced by its tokens.
@@ -45,19 +52,25 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, text: str = "te
     full. Adds ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). ``vocabulary``
     names a rank file that the driver can read, by default
-    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names; the tasks
-    get its content, so only the driver needs the file.
+    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names. The
+    tokenizers file beside it, of the same name with ``.json``, says which
+    markers are one token each wherever a text contains them. The tasks get the
+    content of both, so only the driver needs the files.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
+    known = docs.sparkSession.sparkContext.broadcast(
+        (read_ranks(path), read_added(os.path.splitext(path)[0] + ".json"))
+    )
 
     def compute():
+        ranks, added = known.value
         encoding = tiktoken.Encoding(
-            "vocabulary", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}
+            "vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added
         )
 
         def cut(text: str | None) -> list[bytes]:
-            ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u4")
+            ids = encoding.encode(text or "", allowed_special="all")
+            ids = np.array([*ids, END_OF_DOCUMENT], "<u4")
             first = len(ids) % capacity or capacity
             return [ids[max(0, end - capacity):end].tobytes() if end > first
                     else ids[:end].tobytes() for end in range(first, len(ids) + 1, capacity)]
