@@ -140,6 +140,20 @@ def test_near_duplicates_share_a_class(docs):
     assert found[65]["class_id"] == found[66]["class_id"] == 65  # null and empty
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(2000):  # pairs of random words made up for the test
+        words = [f"{rng.getrandbits(40):x}" for _ in range(104)]
+        texts += [" ".join(words[:94]), " ".join(words[10:])]
+    runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    assert all(5 * len(a & b) == 4 * len(a | b) for a, b in zip(runs[::2], runs[1::2]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates(frame).collect()}
+    missed = [i for i in found if found[i] != (i - i % 2, 1)]
+    assert len(found) == len(texts) and len(missed) <= 2  # one pair
+
+
 def test_repeated_lines_go(spark):
     long = " ".join(f"w{i}" for i in range(300))
     texts = ["a b c d e\nonly here", "x\na b c d e\n\nb a c d e", "a b c d e f", long,

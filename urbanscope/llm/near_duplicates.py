@@ -1,9 +1,10 @@
 """Documents whose five-word shingles overlap: a MinHash LSH forest join.
 
-Every tree of the forest orders documents by a path of MinHash values, as a
-sorted prefix trie. Two documents are compared when they share a prefix in any
-tree. The prefix starts at the full path and is shortened until the expected
-recall at the threshold is reached; exact Jaccard similarities decide.
+Every tree of the forest orders documents by a path of MinHash values of its
+own, as a sorted prefix trie. Two documents are compared when they share a
+prefix in any tree. The prefix starts at the full path and is shortened until
+the expected recall at the threshold is reached; exact Jaccard similarities
+decide.
 """
 
 from __future__ import annotations
@@ -29,15 +30,15 @@ WIDTH = 5  # words per shingle
 THRESHOLD = 0.8
 TREES = 24
 DEPTH = 12  # MinHash values on a full path
-RECALL = 0.995
-HASHES = 128
+RECALL = 0.9999
 SKETCH = 32  # low bytes of MinHash values carried along
 LOWEST_ESTIMATE = 0.5  # sketches that agree less are not compared
 
 _RNG = np.random.default_rng(11)
-_FACTORS = _RNG.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RNG.integers(0, 2**32, HASHES, dtype=np.uint32)
-_PATHS = np.array([_RNG.permutation(HASHES)[:DEPTH] for _ in range(TREES)])
+# One hash function per level and tree: trees that shared some would miss the
+# same pairs, and more trees would not make up for it.
+_FACTORS = _RNG.integers(1, 2**31, DEPTH * TREES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RNG.integers(0, 2**32, DEPTH * TREES, dtype=np.uint32)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 LAYOUT = np.dtype([("key", "<u8"), ("ref", "<i8"), ("sketch", "u1", (SKETCH,))])
@@ -74,11 +75,12 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(runs * _PRIME)
 
 
-def signature(items: np.ndarray) -> np.ndarray:
-    lowest = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
+def signature(items: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` MinHash values, level by level."""
+    lowest = np.full(count, np.iinfo(np.uint32).max, np.uint32)
     high = (items >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(high), 1024):
-        part = high[i:i + 1024, None] * _FACTORS + _SHIFTS
+        part = high[i:i + 1024, None] * _FACTORS[:count] + _SHIFTS[:count]
         lowest = np.minimum(lowest, part.min(axis=0))
     return lowest
 
@@ -91,13 +93,13 @@ def forest_postings(texts: list, depth: int) -> np.ndarray:
         items = shingles(text)
         if len(items):
             refs.append(ref)
-            signatures.append(signature(items))
+            signatures.append(signature(items, max(depth * TREES, SKETCH)))
     out = np.zeros((len(refs), TREES), LAYOUT)
     if refs:
         values = np.array(signatures)
         keys = np.arange(1, TREES + 1, dtype=np.uint64) * np.ones((len(refs), 1), np.uint64)
         for level in range(depth):
-            keys = (keys ^ values[:, _PATHS[:, level]]) * _PRIME
+            keys = (keys ^ values[:, level * TREES:(level + 1) * TREES]) * _PRIME
             keys ^= keys >> np.uint64(32)
         out["key"] = keys
         out["ref"] = np.array(refs)[:, None]
