@@ -37,8 +37,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without lines that copy or nearly copy an earlier line."""
-    return recount(without_repeated_lines(docs))
+    """All documents, without lines that copy or nearly copy one stored before them."""
+    # Written out, so that a row has the same number whenever it is read.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    return recount(without_repeated_lines(rows, "_row").drop("_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

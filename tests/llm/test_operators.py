@@ -221,6 +221,15 @@ def test_toxicity_held_out(spark, data_root):
     assert np.mean(right) > 0.95
 
 
+def test_repeated_lines_go_without_distinct_ids(spark):
+    texts = [(None, "a b c d e\nonly here"), (None, "a b c d e\nand there"), (7, "x y z"), (7, "x y z\nw")]
+    frame = staged(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), "test-lines")
+    found = corpus_pipeline.drop_repeated_lines(spark, frame, "")
+    assert sorted(r["text"] for r in found.collect()) == [
+        "a b c d e\nonly here", "and there", "w", "x y z"
+    ]
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     spark.createDataFrame([(i, int(i == 0)) for i in range(60)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, "no such words")], "item_id long, text string").write.parquet(
