@@ -115,6 +115,19 @@ def test_markers_in_texts_are_one_token(spark):
         assert np.frombuffer(r["ids"], "<u4").tolist() == ids + [0]
 
 
+def test_very_long_runs_of_blanks(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 1_100_000, "a" + "\n" * 20_000 + "b <|endoftext|>", "a" + " " * 9_999 + "b"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = token_pieces(frame).collect()
+    for doc_id, text in enumerate(texts):
+        pieces = sorted((r["piece"], bytes(r["ids"])) for r in found if r["doc_id"] == doc_id)
+        ids = tokenizer.encode(text, add_special_tokens=False).ids + [0]
+        assert b"".join(p for _, p in pieces) == np.array(ids, "<u4").tobytes()
+
+
 def test_benchmark_words_are_found(spark, docs, rows):
     items = [(1, " ".join(rows[4][1].split()[:14])), (2, "One"), (3, None), (None, rows[9][1]), (4, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")

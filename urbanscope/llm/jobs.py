@@ -1,5 +1,6 @@
 """Corpus jobs: each takes ``(spark, data_dir)``, reads the ``documents`` table
-(with ``labels`` or ``benchmark`` where it needs them) and returns a DataFrame."""
+(with ``labels`` or ``benchmark`` where it needs them) or the ``embeddings``
+table, and returns a DataFrame."""
 
 from __future__ import annotations
 
@@ -12,10 +13,12 @@ from urbanscope.llm.decontamination import benchmark_leaks
 from urbanscope.llm.hidden_markov import likelihoods
 from urbanscope.llm.line_dedup import kept_lines
 from urbanscope.llm.near_duplicates import near_duplicates
+from urbanscope.llm.near_vectors import near_vectors
 from urbanscope.llm.packing import pack_pieces, token_pieces
 from urbanscope.llm.quality_model import fit_quality, quality_scores, text_statistics
 from urbanscope.llm.repeated_passages import without_repeated_passages
 from urbanscope.llm.sharding import balanced_shards
+from urbanscope.llm.token_alignment import token_alignment
 from urbanscope.llm.toxicity import fit_toxicity, toxicity_scores
 
 N_SHARDS = 16
@@ -119,3 +122,13 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps when 50-byte passages of earlier documents go."""
     return without_repeated_passages(read(spark, data_dir).select("doc_id", "text"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies overlap in each document."""
+    return token_alignment(read(spark, data_dir).select("doc_id", "text"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.9 or more, and which of each component stays."""
+    return near_vectors(read(spark, data_dir, "embeddings"))

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import base64
-import json
 import math
-import os
 import sys
 from collections import Counter
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urbanscope.llm.common import map_text, staged
+from urbanscope.llm.vocabularies import byte_encoder, byte_vocabulary
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,22 +22,6 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 # Pieces packed together; more groups only cost a few part-filled sequences.
 GROUP_ROWS = 16_384
-# How the byte-level vocabulary splits text before merging.
-PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """A byte-level vocabulary from a rank file: base-64 token and id per line."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-
-
-def read_added(path: str) -> dict[str, int]:
-    """The markers that a tokenizers file adds to its vocabulary, each one token."""
-    with open(path, encoding="utf-8") as file:
-        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, text: str = "text",
@@ -57,20 +38,13 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, text: str = "te
     markers are one token each wherever a text contains them. The tasks get the
     content of both, so only the driver needs the files.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    known = docs.sparkSession.sparkContext.broadcast(
-        (read_ranks(path), read_added(os.path.splitext(path)[0] + ".json"))
-    )
+    known = docs.sparkSession.sparkContext.broadcast(byte_vocabulary(vocabulary))
 
     def compute():
-        ranks, added = known.value
-        encoding = tiktoken.Encoding(
-            "vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added
-        )
+        encode = byte_encoder(known.value, markers=True)
 
         def cut(text: str | None) -> list[bytes]:
-            ids = encoding.encode(text or "", allowed_special="all")
-            ids = np.array([*ids, END_OF_DOCUMENT], "<u4")
+            ids = np.append(encode(text or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
             first = len(ids) % capacity or capacity
             return [ids[max(0, end - capacity):end].tobytes() if end > first
                     else ids[:end].tobytes() for end in range(first, len(ids) + 1, capacity)]
