@@ -5,7 +5,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,29 +49,41 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def map_text(df: DataFrame, text: str, compute: Callable[[], Callable[[list], list]],
-             fields: list[tuple[str, str]]) -> DataFrame:
+             fields: list[tuple[str, str]], keep_text: bool = False) -> DataFrame:
     """Replace the column ``text`` by columns computed from it, batch by batch.
 
     ``compute`` is called once per task and returns a function from a list of
     texts (null: ``None``) to one sequence per field. All other columns pass
-    through unchanged, so rows are never shuffled.
+    through unchanged, with ``keep_text`` the texts too, so rows are never
+    shuffled. Batches are cut so that a task turns few texts into Python
+    strings at a time.
     """
-    keep = [f for f in df.schema.fields if f.name != text]
+    keep = [f for f in df.schema.fields if keep_text or f.name != text]
     added = [T.StructField(n, T._parse_datatype_string(t), True) for n, t in fields]
     names = [f.name for f in keep] + [n for n, _ in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = compute()
         for batch in batches:
-            columns = function(batch.column(text).to_pylist())
-            arrays = [batch.column(f.name) for f in keep]
-            arrays += [c if isinstance(c, pa.Array) else pa.array(c, arrow_type(f.dataType))
-                       for c, f in zip(columns, added)]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            for part in bounded_slices(batch, text):
+                columns = function(part.column(text).to_pylist())
+                arrays = [part.column(f.name) for f in keep]
+                arrays += [c if isinstance(c, pa.Array) else pa.array(c, arrow_type(f.dataType))
+                           for c, f in zip(columns, added)]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return df.mapInArrow(run, T.StructType(keep + added))
 
 
+def bounded_slices(batch: pa.RecordBatch, text: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts have about ``most`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // most
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
+        yield batch.slice(start, stop - start)
+
+
 def portions(texts: list, most: int = 4_000_000) -> Iterator[list]:
     """``texts`` in runs of about ``most`` characters, to bound what a task holds."""
     part, size = [], 0

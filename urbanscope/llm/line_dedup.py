@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from urbanscope.llm.common import arrow_type, portions, staged
+from urbanscope.llm.common import arrow_type, bounded_slices, free_name, portions, staged
 from urbanscope.llm.similarity import (
     candidate_links, connected, exact_links, in_filter, key_filter,
 )
@@ -288,24 +288,25 @@ def kept_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with repeated lines cut out of each text; lines without words stay."""
+    key, stay = free_name(docs, "_kept_id"), free_name(docs, "_kept")
     kept = kept_lines(docs, doc_id, text, threshold).select(
-        F.col("doc_id").alias("_kept_id"), F.col("kept").alias("_kept")
+        F.col("doc_id").alias(key), F.col("kept").alias(stay)
     )
     columns = docs.columns
-    joined = docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept_id")), "left")
+    joined = docs.join(kept, F.col(doc_id).eqNullSafe(F.col(key)), "left").drop(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in bounded_slices(whole, text)):
             clean = []
-            for value, stay in zip(batch.column(text).to_pylist(), batch.column("_kept").to_pylist()):
-                if value and stay is not None:
-                    stay = set(stay)
+            for value, numbers in zip(batch.column(text).to_pylist(), batch.column(stay).to_pylist()):
+                if value and numbers is not None:
+                    numbers = set(numbers)
                     value = "\n".join(line for i, line in enumerate(value.split("\n"))
-                                      if i in stay or not line.encode().split())
+                                      if i in numbers or not line.encode().split())
                 clean.append(value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(clean, pa.string()) if c == text else batch.column(c) for c in columns],
                 names=columns,
             )
 
-    return joined.drop("_kept_id").mapInArrow(run, docs.schema)
+    return joined.mapInArrow(run, docs.schema)

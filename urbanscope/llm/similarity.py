@@ -33,6 +33,7 @@ SMALL = 1024  # groups up to this size compare all pairs at once
 PENDING = 4_000_000  # links held before they are reduced to one per row
 BLOCK = 2048  # members of one group compared together
 FILTER_BITS = 22
+PACKED = 1 << 14  # words of a bitmap that travel as one row
 
 
 def link_groups(rows: np.ndarray, close: Callable, reach: float) -> tuple:
@@ -198,10 +199,20 @@ def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndar
     slot = F.pmod(F.col(column), F.lit(1 << bits))
     words = keys.groupBy(F.floor(slot / 64).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")).alias("mask")
-    ).toPandas()  # at most 2 ** bits / 64 rows
-    out = np.zeros((1 << bits) // 64, np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["mask"]
-    return out.view(np.uint8)
+    )
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        masks = np.zeros(PACKED, np.int64)
+        masks[part["word"].to_numpy(np.int64) % PACKED] = part["mask"]
+        return pd.DataFrame({"part": [part["word"].iloc[0] // PACKED], "masks": [masks.tobytes()]})
+
+    # The whole bitmap comes as few rows, 2 ** bits / 8 bytes in all.
+    packed = words.groupBy(F.floor(F.col("word") / PACKED)).applyInPandas(pack, "part long, masks binary")
+    size = (1 << bits) // 64
+    out = np.zeros(max(size, PACKED), np.int64)
+    for row in packed.collect():
+        out[row["part"] * PACKED:(row["part"] + 1) * PACKED] = np.frombuffer(row["masks"], np.int64)
+    return out[:size].view(np.uint8)
 
 
 def in_filter(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:

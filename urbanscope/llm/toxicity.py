@@ -110,7 +110,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = [
-            (np.frombuffer(f, np.uint32).astype(np.int64), y)
+            (np.frombuffer(f, np.uint32), y)
             for b in batches
             for f, y in zip(b.column("_grams").to_pylist(), b.column("_label").to_pylist())
         ]
@@ -136,8 +136,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
 
 def toxicity_scores(docs: DataFrame, model: SparseWeights, text: str = "text",
-                    score: str = "score") -> DataFrame:
-    """``docs`` with ``text`` replaced by ``score``, the probability of being toxic.
+                    score: str = "score", keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``score``, the probability of being toxic, for ``text`` or beside it.
 
     Each distinct feature of a text counts once, so long texts and repeated
     words do not drown the rest. Null and empty texts get the score of the
@@ -160,4 +160,4 @@ def toxicity_scores(docs: DataFrame, model: SparseWeights, text: str = "text",
 
         return run
 
-    return map_text(docs, text, compute, [(score, "double")])
+    return map_text(docs, text, compute, [(score, "double")], keep_text)
