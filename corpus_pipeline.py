@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanscope.llm.common import staged
+from urbanscope.llm.common import free_name, staged
 from urbanscope.llm.decontamination import without_leaks
 from urbanscope.llm.line_dedup import without_repeated_lines
 from urbanscope.llm.near_duplicates import near_duplicates
@@ -28,28 +28,35 @@ def recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a row number of its own name.
+
+    Written out, so that a row has the same number whenever it is read, also
+    by fewer or more executors than before.
+    """
+    row = free_name(docs, "_row")
+    return staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is not above one half (all, without labels)."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = fit_toxicity(docs, labels)
-    scored = toxicity_scores(docs.withColumn("_scored", F.col("text")), model, "_scored", "_toxic")
-    return scored.where("_toxic <= 0.5").select(*docs.columns)
+    model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    score = free_name(docs, "_toxic")
+    scored = toxicity_scores(docs, model, score=score, keep_text=True)
+    return scored.where(F.col(score) <= 0.5).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that copy or nearly copy one stored before them."""
-    # Written out, so that a row has the same number whenever it is read.
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    return recount(without_repeated_lines(rows, "_row").drop("_row"))
+    rows, row = numbered(docs)
+    return recount(without_repeated_lines(rows, row).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first stored document of every class of near duplicates."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    kept = near_duplicates(rows, "_row").where("doc_id = class_id")
-    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(
-        *docs.columns
-    )
+    rows, row = numbered(docs)
+    kept = near_duplicates(rows, row).where("doc_id = class_id")
+    return rows.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
