@@ -75,7 +75,7 @@ def map_text(df: DataFrame, text: str, compute: Callable[[], Callable[[list], li
     return df.mapInArrow(run, T.StructType(keep + added))
 
 
-def bounded_slices(batch: pa.RecordBatch, text: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def bounded_slices(batch: pa.RecordBatch, text: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts have about ``most`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most

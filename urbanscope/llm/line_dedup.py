@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from urbanscope.llm.common import arrow_type, bounded_slices, free_name, portions, staged
+from urbanscope.llm.common import arrow_type, bounded_slices, free_name, staged
 from urbanscope.llm.similarity import (
     candidate_links, connected, exact_links, in_filter, key_filter,
 )
@@ -119,19 +119,16 @@ def read_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
-        for batch in batches:
-            at = 0
-            for texts in portions(batch.column("text").to_pylist()):
-                lines = LineSets(texts)
-                total += np.bincount(slots(lines.tokens), minlength=len(total))
-                ends = pa.array(np.searchsorted(lines.text, np.arange(len(texts) + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(at, len(texts)),
-                    pa.ListArray.from_arrays(ends, pa.array(lines.refs, pa.int64())),
-                    pa.ListArray.from_arrays(ends, pa.array(lines.number, pa.int32())),
-                    pa.nulls(len(texts), pa.int32()), pa.nulls(len(texts), pa.binary()),
-                ], names=names)
-                at += len(texts)
+        for part in (part for batch in batches for part in bounded_slices(batch, "text")):
+            lines = LineSets(part.column("text").to_pylist())
+            total += np.bincount(slots(lines.tokens), minlength=len(total))
+            ends = pa.array(np.searchsorted(lines.text, np.arange(len(part) + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"),
+                pa.ListArray.from_arrays(ends, pa.array(lines.refs, pa.int64())),
+                pa.ListArray.from_arrays(ends, pa.array(lines.number, pa.int32())),
+                pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary()),
+            ], names=names)
         yield pa.RecordBatch.from_arrays([
             pa.nulls(RARITY_ROWS, id_type), pa.nulls(RARITY_ROWS, pa.list_(pa.int64())),
             pa.nulls(RARITY_ROWS, pa.list_(pa.int32())), pa.array(range(RARITY_ROWS), pa.int32()),
@@ -218,15 +215,14 @@ def linked_lines(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(key_filter(groups, "ref"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in portions(batch.column(0).to_pylist()):
-                lines = LineSets(texts)
-                refs, at = np.unique(lines.refs, return_index=True)
-                found = in_filter(wanted.value, refs)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(refs[found], pa.int64()),
-                    pa.array([lines.items(i).tobytes() for i in at[found]], pa.binary()),
-                ], names=["ref", "items"])
+        for part in (part for batch in batches for part in bounded_slices(batch, text)):
+            lines = LineSets(part.column(0).to_pylist())
+            refs, at = np.unique(lines.refs, return_index=True)
+            found = in_filter(wanted.value, refs)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(refs[found], pa.int64()),
+                pa.array([lines.items(i).tobytes() for i in at[found]], pa.binary()),
+            ], names=["ref", "items"])
 
     return docs.select(text).mapInArrow(run, "ref long, items binary").dropDuplicates(["ref"])
 
@@ -254,11 +250,8 @@ def kept_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def postings():
         def run(texts: list) -> list[np.ndarray]:
-            found = []
-            for part in portions(texts):
-                sets = LineSets(part, shared.value)
-                found.append([prefix_postings(sets, threshold, long) for long in (False, True)])
-            return [np.concatenate(x) for x in zip(*found)]
+            sets = LineSets(texts, shared.value)
+            return [prefix_postings(sets, threshold, long) for long in (False, True)]
         return run
 
     links = candidate_links(

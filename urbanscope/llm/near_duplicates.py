@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from urbanscope.llm.common import map_text, staged
+from urbanscope.llm.common import bounded_slices, map_text, staged
 from urbanscope.llm.similarity import (
     candidate_links, connected, exact_links, in_filter, key_filter,
 )
@@ -116,8 +116,8 @@ def linked_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(key_filter(groups, "ref"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = {text_ref(t): t for t in batch.column(0).to_pylist()}
+        for part in (part for batch in batches for part in bounded_slices(batch, text)):
+            known = {text_ref(t): t for t in part.column(0).to_pylist()}
             refs = np.fromiter(known, np.int64, len(known))
             refs = refs[in_filter(wanted.value, refs)].tolist()
             yield pa.RecordBatch.from_arrays([

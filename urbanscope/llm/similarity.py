@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanscope.llm.common import shuffle_partitions, staged
+from urbanscope.llm.common import bounded_slices, shuffle_partitions, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -138,12 +138,12 @@ def candidate_links(docs: DataFrame, text: str, postings: Callable, close: Calla
     the fields ``key``, ``ref`` and those that ``close`` reads. Only postings
     of the same layout are compared.
     """
-    buckets = shuffle_partitions(docs.sparkSession)
+    buckets = 4 * shuffle_partitions(docs.sparkSession)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = postings()
-        for batch in batches:
-            for layout, rows in enumerate(function(batch.column(0).to_pylist())):
+        for part in (part for batch in batches for part in bounded_slices(batch, text)):
+            for layout, rows in enumerate(function(part.column(0).to_pylist())):
                 place = (rows["key"] % np.array(buckets, rows["key"].dtype)).astype(np.int64)
                 rows = rows[np.argsort(place, kind="stable")]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=buckets))])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from urbanscope.llm.common import map_text, portions, staged
+from urbanscope.llm.common import map_text, staged
 from urbanscope.llm.vocabularies import byte_encoder, byte_vocabulary, piece_bytes, token_bytes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -145,7 +145,7 @@ def align_texts(docs: DataFrame, text: str, bytes_vocabulary: str | None,
                 )
             return found
 
-        return lambda texts: list(zip(*(row for part in portions(texts) for row in align(part)))) or [[]] * 7
+        return lambda texts: list(zip(*align(texts)))
 
     return map_text(docs, text, compute, [
         ("n_a", "bigint"), ("n_b", "bigint"), ("n_groups", "bigint"), ("n_links", "bigint"),
