@@ -9,7 +9,8 @@ def test_text_after_the_json_value_is_rejected(spark):
     # made-up bodies, most of them damaged
     bodies = [('{"results": [{"id": 5}], "id": 5}', True), ('{"results": [], "id": 5} trailing', False),
               ('{"results": [], "id": 5} <html>', False), ('{"results": [], "id": 5}, {"id": 6}', False),
-              ('[]', False), ("", False), (None, False)]
+              ('{"results": [], "id": 5}]', False), ('{"results": [], "id": 5}], [x', False),
+              ('{"results": [], "id": 5}, "end"], [1', False), ('[]', False), ("", False), (None, False)]
     df = spark.createDataFrame([(i, "spb", 1, "t", 200, b) for i, (b, _) in enumerate(bodies)],
                                "request_id int, city string, page_no int, fetched_at string, "
                                "status int, body string")

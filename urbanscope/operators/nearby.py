@@ -8,11 +8,13 @@ and which distinct places were found.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanscope.operators import spatial
 from urbanscope.operators.grids import SEARCH_RADIUS_KM, search_coverage, search_mesh
+from urbanscope.operators.nearest import nearest_points
+from urbanscope.session import stored
 from urbanscope.sources import responses as R
 
 # Results per page, and the last page the search returns.
@@ -126,3 +128,55 @@ def venues_near_mesh_points(spark: SparkSession, venues: DataFrame,
     return mesh.select("center_no").join(counts, "center_no", "left").select(
         "center_no", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_venues")
     )
+
+
+# Search types of food venues, and what is counted around them.
+FOOD_TYPES = ["bar", "restaurant", "cafe", "bakery", "meal_takeaway"]
+NEIGHBOUR_COUNTS = {
+    "n_nearest_museums": "museum", "n_nearest_art_galleries": "art_gallery",
+    "n_nearest_shopping_malls": "shopping_mall", "n_nearest_tourist_attractions": "tourist_attraction",
+}
+NEIGHBOUR_RADIUS_KM = 1.0
+
+
+def raw_food_venues(found: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
+    """Food venues among the places ``found`` by the crawl, with their surroundings.
+
+    ``found`` is what :func:`dedupe_nearby_results` returns, ``stations`` has
+    ``station``, ``lat`` and ``lng``. Adds the nearest station as ``['Name']`` (ties:
+    the first by code point) with its distance, whether the venue sells
+    takeaway, and how many other places closer than ``radius_km`` are museums,
+    galleries, malls and attractions or have the same search types. All counts
+    come from one join between distinct points. Without coordinates counts are
+    0 and the station is ``[]``.
+    """
+    found = stored(found, "found-places")
+    food = found.where(F.arrays_overlap("search_types", F.array(*map(F.lit, FOOD_TYPES))))
+    spots = ["lat", "lng", "search_types"]
+    right = found.where(spatial.has_point("lat", "lng")).groupBy(*spots).agg(F.count("*").alias("weight"))
+    near = spatial.pairs_within(
+        food.select(*spots).distinct(),
+        right.withColumnsRenamed({"lat": "r_lat", "lng": "r_lng", "search_types": "r_types"}), radius_km,
+    )
+    same = "n_nearest_same_establishments"
+    counts = near.groupBy(*spots).agg(
+        *(F.sum(F.when(F.array_contains("r_types", kind), F.col("weight")).otherwise(0)).alias(name)
+          for name, kind in NEIGHBOUR_COUNTS.items()),
+        F.sum(F.when(F.col("r_types") == F.col("search_types"), F.col("weight")).otherwise(0)).alias(same),
+    )
+    station = nearest_points(food, stations, "station").withColumnsRenamed(
+        {"near_id": "station", "near_km": "closest_metro_km"}
+    )
+
+    def others(name: str, itself) -> Column:
+        """The count without the venue, which lies at its own point."""
+        return F.coalesce(F.col(name) - itself.cast("long"), F.lit(0)).cast("long").alias(name)
+
+    return food.join(counts, spots, "left").join(station, ["lat", "lng"], "left").select(
+        "place_id", "name", "lat", "lng", "rating", "user_ratings_total",
+        F.coalesce(F.concat(F.lit("['"), "station", F.lit("']")), F.lit("[]")).alias("closest_metro"),
+        "closest_metro_km",
+        *(others(name, F.array_contains("search_types", kind)) for name, kind in NEIGHBOUR_COUNTS.items()),
+        others(same, F.lit(1)),
+        F.array_contains("search_types", "meal_takeaway").cast("long").alias("opportunity_take_away"),
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from urbanscope.functions.geo import geodesic_km
 from urbanscope.operators import spatial
+from urbanscope.operators.links import connected_groups
+from urbanscope.session import stored
 
 # Title under which the catalogue lists a metro station: prefix + name + suffix.
 STATION_TITLE_PREFIX = "станция метро «"
@@ -184,3 +186,70 @@ def places_per_station(places: DataFrame) -> DataFrame:
             F.avg("distance_to_subway_km").alias("avg_distance_km"),
         )
     )
+
+
+def metro_stations(places: DataFrame) -> DataFrame:
+    """The listed metro stations with coordinates: ``station``, ``lat``, ``lng``.
+
+    A station is a distinct lower-cased title of the station form. Its first
+    row gives its coordinates and its name as written there. Interchange
+    stations stay separate.
+    """
+    title = F.lower("title")
+    named = places.where(title.startswith(STATION_TITLE_PREFIX) & title.endswith(STATION_TITLE_SUFFIX))
+    first = named.groupBy(title.alias("key")).agg(F.min_by(F.struct("title", "coords"), "list_pos").alias("s"))
+    ends = len(STATION_TITLE_PREFIX), len(STATION_TITLE_PREFIX) + len(STATION_TITLE_SUFFIX)
+    return first.select(
+        F.substring("s.title", F.lit(ends[0] + 1), F.length("s.title") - ends[1]).alias("station"),
+        F.col("s.coords.lat").alias("lat"), F.col("s.coords.lon").alias("lng"),
+    ).where(spatial.has_point("lat", "lng"))
+
+
+# Places with equal titles that are closer than this are one place, in km.
+SAME_PLACE_KM = 0.5
+
+
+def duplicate_places(places: DataFrame, radius_km: float = SAME_PLACE_KM) -> DataFrame:
+    """Per distinct id its ``group_id`` and ``group_size``: places listed under several ids.
+
+    Ids match when their titles are equal but for case and outer spaces and
+    they lie closer than ``radius_km``; chains of matches form one group, named
+    by its lowest id. An id listed twice counts as its first row. Ids without
+    coordinates, or without a match, are groups of their own.
+    """
+    first = places.groupBy("id").agg(F.min_by(F.struct("title", "coords"), "list_pos").alias("p"))
+    listed = stored(first.select(
+        "id", F.trim(F.lower("p.title")).alias("name"), F.col("p.coords.lat").alias("lat"), F.col("p.coords.lon").alias("lng")
+    ), "listed-places")
+    # Ids with one name at one point are linked to the lowest of them, which
+    # alone looks for others.
+    at_point = listed.where(spatial.has_point("lat", "lng") & F.col("name").isNotNull())
+    heads = at_point.groupBy("name", "lat", "lng").agg(F.min("id").alias("head"))
+    others = heads.select("name", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng"), F.col("head").alias("other"))
+    near = spatial.pairs_within(heads, others, radius_km, keys=["name"]).select(F.col("head").alias("id"), "other")
+    together = at_point.join(heads, ["name", "lat", "lng"]).select("id", F.col("head").alias("other"))
+    groups = connected_groups(near.union(together), "id", "other")
+    found = listed.select("id").join(groups, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
+    sizes = found.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return found.join(sizes, "group_id").select("id", "group_id", "group_size")
+
+
+def station_catchment_overlap(venues: DataFrame, stations: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Per pair of stations, ``n_venues``: venues closer than ``radius_km`` to both.
+
+    ``stations`` comes from :func:`metro_stations`. Each crawled point lists its
+    stations, and only stations that share a point are paired. A venue with
+    several rows counts once per pair; pairs without venues give no row.
+    """
+    points = venues.select("lat", "lng").distinct()
+    near = spatial.pairs_within(
+        points, stations.select("station", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng")), radius_km
+    ).groupBy("lat", "lng").agg(F.sort_array(F.collect_set("station")).alias("names"))
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 2, F.size("names")), lambda b: F.struct(a.alias("station_a"), b.alias("station_b"))
+    )))
+    shared = near.where(F.size("names") > 1).select("lat", "lng", F.inline(pairs))
+    return (
+        venues.select("id", "lat", "lng").distinct().join(shared, ["lat", "lng"])
+        .groupBy("station_a", "station_b").agg(F.count_distinct("id").alias("n_venues"))
+    )

@@ -9,7 +9,8 @@ arrival number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Stored columns and types, in table order.
@@ -100,3 +101,44 @@ def merge_avg_states(states: DataFrame) -> DataFrame:
     return states.groupBy("closest_metro").agg(
         F.try_divide(F.sum("ratings_sum"), F.sum("ratings_count")).alias("avg_ratings_count")
     )
+
+
+def extend_avg_states(rows: DataFrame, path: str) -> DataFrame:
+    """Add the inserts of ``rows`` not counted yet to the average states saved at ``path``.
+
+    Every run appends its own states with the highest ``ingest_seq`` they count.
+    The next run starts behind it, so an insert is never counted twice, however
+    late its ``inserted_at`` is. Returns all saved states; several runs may have
+    one for the same day and station.
+    """
+    spark = rows.sparkSession
+    try:
+        counted = spark.read.parquet(path).agg(F.max("last_seq")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        counted = None
+    new = rows if counted is None else rows.where(F.col("ingest_seq") > counted)
+    last = new.agg(F.max("ingest_seq")).first()[0]
+    if last is not None or counted is None:
+        avg_state_by_metro(new.where(F.col("ingest_seq") <= last) if last is not None else new).withColumn(
+            "last_seq", F.lit(last).cast("long")
+        ).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def running_avg_by_metro(states: DataFrame) -> DataFrame:
+    """Each station's average review count as it stood after every day with inserts.
+
+    ``states`` may hold several states per day and station. Running totals are
+    taken over days, one row each, so no station is long.
+    """
+    days = states.groupBy("batch_day", "closest_metro").agg(
+        F.sum("ratings_sum").alias("ratings_sum"), F.sum("ratings_count").alias("ratings_count")
+    )
+    so_far = Window.partitionBy("closest_metro").orderBy("batch_day")
+    count = F.sum("ratings_count").over(so_far)
+    return days.select(
+        "batch_day", "closest_metro", count.alias("ratings_count"),
+        F.try_divide(F.sum("ratings_sum").over(so_far), count).alias("avg_ratings_count"),
+    )

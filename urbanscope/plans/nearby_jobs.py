@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanscope.operators import nearby
-from urbanscope.session import new_work_dir
+from urbanscope.operators.places import metro_stations
+from urbanscope.session import new_work_dir, stored
 from urbanscope.sources import sinks
 from urbanscope.sources.tables import read_table
 
@@ -53,3 +54,10 @@ def saturated_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def venues_near_mesh_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search-mesh point, distinct crawled venues within the search radius."""
     return nearby.venues_near_mesh_points(spark, read_table(spark, data_dir, "venue_crawl"))
+
+
+def raw_food_venues(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Food venues found by the crawl, with station and neighbour counts, saved at ``path``."""
+    stations = metro_stations(read_table(spark, data_dir, "place_list"))
+    found = nearby.dedupe_nearby_results(_pages(spark, data_dir))
+    return stored(nearby.raw_food_venues(found, stations), "raw_food_venues", path)

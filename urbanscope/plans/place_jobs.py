@@ -132,3 +132,14 @@ def sample_rows(spark: SparkSession, data_dir: str, head: int = 5) -> DataFrame:
     )
     return ranked_first.select("rank", "list_pos", "id", "title").unionByName(ranked_last) \
         .dropDuplicates(["rank"])
+
+
+def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue ids grouped by real place: same title, less than 500 m apart."""
+    return P.duplicate_places(_places(spark, data_dir))
+
+
+def station_catchment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of metro stations, the crawled venues within 1 km of both."""
+    venues = read_table(spark, data_dir, "venue_crawl")
+    return P.station_catchment_overlap(venues, P.metro_stations(_places(spark, data_dir)))

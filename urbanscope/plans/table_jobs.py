@@ -87,3 +87,16 @@ def avg_state_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
     the running average."""
     rows = _inserts(spark, data_dir).select("inserted_at", "closest_metro", "user_ratings_total")
     return V.avg_state_by_metro(rows)
+
+
+def running_avg_by_metro(spark: SparkSession, data_dir: str, states_path: str | None = None) -> DataFrame:
+    """Each station's average review count as it stood after every day with inserts.
+
+    Computed from the states saved at ``states_path`` alone; a later run with
+    the same folder adds only inserts that it has not counted yet.
+    """
+    path = states_path or os.path.join(new_work_dir(spark, "running_avg_by_metro"), "states")
+    rows = _inserts(spark, data_dir).select(
+        "ingest_seq", "inserted_at", "closest_metro", "user_ratings_total"
+    )
+    return V.running_avg_by_metro(V.extend_avg_states(rows, path))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from urbanscope.functions import categories as C
 from urbanscope.functions.hours import with_opening_hours
 from urbanscope.operators import unified as U
-from urbanscope.session import new_work_dir
+from urbanscope.operators import visits
+from urbanscope.session import new_work_dir, stored
 from urbanscope.sources import sinks
 from urbanscope.sources.tables import read_table
 
@@ -77,3 +78,15 @@ def city_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = spark.read.schema(labelled.schema).json(os.path.join(out, "places"))
     saved.groupBy("city", "side").count().write.parquet(os.path.join(out, "report"))
     return saved.select("id_KudaGo", "city", "distance_km", "side")
+
+
+def nearest_open_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query point, the nearest place of every target category open on Saturday at noon."""
+    places = stored(U.unify_places(_details(spark, data_dir)), "unified-places")
+    return visits.nearest_open_places(read_table(spark, data_dir, "probe_points"), places)
+
+
+def opening_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekday and hour, how many unified places are open."""
+    timetables = U.timetable_frequency(_details(spark, data_dir))
+    return visits.opening_hours_coverage(timetables.withColumnRenamed("first_request_id", "timetable_id"))

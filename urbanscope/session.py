@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution turns small joined
 # sides into broadcasts after measuring them, coalesces tiny shuffle
@@ -58,3 +58,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root.rstrip("/"), "jobs", job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, job: str, path: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to ``path``, a new folder, and read back.
+
+    Without a path it gets a fresh folder in the work folder. Plans over the
+    copy never recompute what made it, and it outlives lost executors.
+    """
+    path = path or new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -40,10 +40,14 @@ def parse_json(text: Column, schema: str) -> Column:
     """``text`` read with ``schema``; null unless it holds exactly one JSON value.
 
     ``from_json`` alone stops after the first value and ignores what follows
-    it. As the only element of an array, that value must be the whole text.
+    it. Put into an array before a last element, the text must be exactly the
+    first one: a bracket too many would end the array before that. The last
+    element is a hash of the text, which no text can hold.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.when(F.size(values) == 1, F.from_json(text, schema))
+    mark = F.xxhash64(text).cast("string")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>")
+    whole = (F.size(values) == 2) & (F.get(values, F.lit(1)) == mark)
+    return F.when(whole, F.from_json(text, schema))
 
 
 def parse_catalog_page(body: Column) -> Column:
