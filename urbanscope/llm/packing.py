@@ -11,9 +11,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from urbanscope.llm.common import map_text, staged
+from urbanscope.llm.common import free_name, map_text, staged
 from urbanscope.llm.vocabularies import byte_encoder, byte_vocabulary
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -133,17 +132,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY,
     of about ``group_rows``, whatever their documents or lengths, and every
     group fills its own sequences, so no task holds more at any input size.
     """
-    fixed = staged(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    row = free_name(pieces, "_row")
+    # Written with their numbers, so that a row has the same one whenever it is read.
+    fixed = staged(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     groups = max(1, math.ceil(fixed.count() / group_rows))
-    dealt = fixed.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
-    schema = T.StructType(fixed.schema.fields + [
-        T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())
-    ])
+    dealt = fixed.select(F.col(row).alias("row"), "length", F.pmod(row, F.lit(groups)).alias("group"))
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = pack_lengths(part["length"].to_numpy(np.int64), capacity)
-        part["sequence_id"] = (int(part["_group"].iloc[0]) << 32) + bins
-        part["offset"] = offsets
-        return part.drop(columns="_group")
+        return pd.DataFrame({
+            row: part["row"], "sequence_id": (int(part["group"].iloc[0]) << 32) + bins, "offset": offsets,
+        })
 
-    return dealt.groupBy("_group").applyInPandas(pack, schema)
+    # Only lengths travel to be packed; the tokens join their places afterwards.
+    places = dealt.groupBy("group").applyInPandas(pack, f"{row} long, sequence_id long, offset long")
+    return fixed.join(places, row).select(*pieces.columns, "sequence_id", "offset")
