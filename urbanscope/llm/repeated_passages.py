@@ -1,6 +1,6 @@
 """Passages of 50 or more bytes that an earlier document already holds.
 
-Every 50-byte window of a text is filed under the smallest hash of the 24-byte
+Every 50-byte window of a text is filed under the smallest hash of the 18-byte
 strings inside it, so equal windows always meet. First only these anchors
 travel, and those that a single text has are dropped; then the stretches of
 text around the shared anchors do, and each bucket finds the windows that also
@@ -20,14 +20,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanscope.llm.common import portions, shuffle_partitions
+from urbanscope.llm.common import portions, shuffle_partitions, staged
 from urbanscope.llm.similarity import in_filter, key_filter
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 50
-ANCHOR = 24
-FILTER_BITS = 26
+# Short anchors are shared by chance, long ones cut texts into more pieces; of
+# widths from 14 to 28, this one sent the fewest bytes.
+ANCHOR = 18
+KEY_BYTES = 5  # of an anchor, where it only tells whether another text has it
+MAX_FILTER_BITS = 30  # 128 MB
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -61,25 +64,41 @@ def anchors(raw: bytes) -> np.ndarray:
     return np.minimum(hashes[:len(hashes) - rest], hashes[rest:]) if rest else hashes
 
 
+def anchor_keys(values: np.ndarray) -> np.ndarray:
+    return values >> np.uint64(64 - 8 * KEY_BYTES)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as one plane per byte, whose high bytes hardly vary and compress well."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T.tobytes()
+
+
+def unpacked_keys(raw: bytes) -> np.ndarray:
+    planes = np.frombuffer(raw, np.uint8).reshape(KEY_BYTES, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :KEY_BYTES] = planes.T
+    return out.view(np.uint64).ravel()
+
+
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """``anchor`` values that at least two texts have."""
+    """Keys of ``anchor`` values that at least two texts have."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in portions(batch.column("text").to_pylist(), 16_000_000):
                 raws = [(t or "").encode() for t in texts]
-                found = [np.unique(anchors(r)) for r in raws if len(r) >= WINDOW]
+                found = [np.unique(anchor_keys(anchors(r))) for r in raws if len(r) >= WINDOW]
                 values = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
                 place = (values % np.uint64(buckets)).astype(np.int64)
                 values = values[np.argsort(place, kind="stable")]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=buckets))])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(range(buckets), pa.int32()),
-                    pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+                    pa.array([packed_keys(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
                 ], names=["bucket", "anchors"])
 
     def repeated(part: pd.DataFrame) -> pd.DataFrame:
-        values, counts = np.unique(np.frombuffer(b"".join(part["anchors"]), np.uint64),
+        values, counts = np.unique(np.concatenate(list(map(unpacked_keys, part["anchors"]))),
                                    return_counts=True)
         return pd.DataFrame({"anchor": values[counts > 1].view(np.int64)})
 
@@ -103,7 +122,7 @@ def repeated_spans(docs: DataFrame, wanted, buckets: int) -> DataFrame:
                     values = anchors(raw)
                     edges = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
                     stops = np.append(edges[1:], len(values))
-                    used = in_filter(wanted.value, values[edges])
+                    used = in_filter(wanted.value, anchor_keys(values[edges]))
                     places.append(values[edges[used]] % np.uint64(buckets))
                     starts.append(edges[used])
                     owners += [ids[i]] * int(used.sum())
@@ -163,7 +182,10 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
     docs = docs.select(F.col(doc_id).alias("doc_id"), key.alias("id"), F.col(text).alias("text"))
     buckets = 4 * shuffle_partitions(docs.sparkSession)
-    bitmap = key_filter(shared_anchors(docs, buckets), "anchor", FILTER_BITS)
+    shared = staged(shared_anchors(docs, buckets), "shared-anchors")
+    # About eight bits per anchor, so that few others pass.
+    bits = min(MAX_FILTER_BITS, max(22, shared.count().bit_length() + 3))
+    bitmap = key_filter(shared, "anchor", bits)
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
     spans = repeated_spans(docs.select("id", "text"), wanted, buckets).groupBy("id").agg(
         F.collect_list(F.col("start")).alias("starts"), F.collect_list(F.col("stop")).alias("stops")
