@@ -20,14 +20,29 @@ from urbanscope.session import new_work_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+# Rows of whole texts that Spark hands to Python at once.
+TEXT_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``TEXT_ROWS`` rows at once to Python.
+
+    Spark's default of 10,000 is meant for short rows. With whole texts every
+    task would hold tens of megabytes, several times over.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXT_ROWS:
+        spark.conf.set(setting, str(TEXT_ROWS))
+
+
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Cuts the lineage: readers of the copy never recompute what made it, and a
     lost executor costs only the tasks that were reading.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

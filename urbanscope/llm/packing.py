@@ -135,7 +135,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY,
     pieces = pieces.drop("sequence_id", "offset")
     row = free_name(pieces, "_row")
     # Written with their numbers, so that a row has the same one whenever it is read.
-    fixed = staged(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    fixed = staged(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces", "zstd")
     groups = max(1, math.ceil(fixed.count() / group_rows))
     dealt = fixed.select(F.col(row).alias("row"), "length", F.pmod(row, F.lit(groups)).alias("group"))
 
