@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanscope.llm.common import free_name, staged
+from urbanscope.llm.common import free_name, staged, use_small_batches
 from urbanscope.llm.decontamination import without_leaks
 from urbanscope.llm.line_dedup import without_repeated_lines
 from urbanscope.llm.near_duplicates import near_duplicates
@@ -40,6 +40,7 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is not above one half (all, without labels)."""
+    use_small_batches(spark)
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     score = free_name(docs, "_toxic")
     scored = toxicity_scores(docs, model, score=score, keep_text=True)
@@ -48,12 +49,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that copy or nearly copy one stored before them."""
+    use_small_batches(spark)
     rows, row = numbered(docs)
     return recount(without_repeated_lines(rows, row).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first stored document of every class of near duplicates."""
+    use_small_batches(spark)
     rows, row = numbered(docs)
     kept = near_duplicates(rows, row).where("doc_id = class_id")
     return rows.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
@@ -61,11 +64,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with passages of benchmark items cut out of their texts."""
+    use_small_batches(spark)
     return recount(without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces with their ids, each with its sequence and its offset there."""
+    use_small_batches(spark)
     return pack_pieces(token_pieces(docs.select("doc_id", "text")))
 
 
