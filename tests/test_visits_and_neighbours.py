@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from urbanscope.functions.geo import geodesic_sql
-from urbanscope.operators import nearby
+from urbanscope.operators import grids, nearby
 from urbanscope.operators import unified as U
 from urbanscope.operators.links import connected_groups
 from urbanscope.operators.nearest import nearest_points
@@ -194,6 +194,29 @@ def test_station_catchment_overlap(spark, folder):
     assert sorted(map(tuple, found)) == sorted((a, b, len(v)) for (a, b), v in shared.items())
 
 
+def test_venues_per_grid_node(spark, data_root):
+    corners = [(59.8, 30.1), (59.8, 30.6), (60.05, 30.1)]  # made-up grids of very different steps
+    specs = spark.createDataFrame(
+        [(1, 12, 9, corners), (2, 3, 2, corners), (3, 2, 2, [corners[0], (None, 30.6), corners[2]])],
+        "grid_id long, x_tiles int, y_tiles int, corners array<struct<lat double, lng double>>",
+    )
+    rows = read_table(spark, os.path.join(data_root, "sf0.001"), "venue_crawl")
+    nodes, steps = grids.geo_grid(specs).collect(), {r["grid_id"]: r for r in grids.grid_summary(specs).collect()}
+    venues = sorted({tuple(r) for r in rows.select("id", "lat", "lng").collect()}, key=str)
+    near = defaultdict(set)
+    for (i, j), d in distances([(i, n["lat"], n["lng"]) for i, n in enumerate(nodes)],
+                               [(j, *v[1:]) for j, v in enumerate(venues)]).items():
+        step = steps[nodes[i]["grid_id"]]
+        if d < max(step["step_x_km"], step["step_y_km"]) / 2:
+            near[i].add(venues[j][0])
+    found = {(r["grid_id"], r["node_no"]): (r["radius_km"], r["n_venues"])
+             for r in grids.venues_per_grid_node(specs, rows).collect()}
+    assert {k: n for k, (_, n) in found.items()} == {
+        (n["grid_id"], n["node_no"]): len(near[i]) for i, n in enumerate(nodes)
+    }
+    assert any(near.values()) and found[3, 0] == (None, 0)
+
+
 def test_running_averages_count_every_insert_once(spark, data_root, tmp_path):
     whole = os.path.join(data_root, "sf0.01")
     rows = read_table(spark, whole, "venue_inserts")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanscope.functions.geo import geodesic_km
+from urbanscope.operators import spatial
 
 # Nearby-search mesh: evenly spaced points over a box, both ends included,
 # longitude varying fastest. Bounds are degrees.
@@ -78,6 +79,32 @@ def grid_summary(specs: DataFrame) -> DataFrame:
     )
 
 
+def venues_per_grid_node(specs: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per grid node, ``n_venues``: distinct venue ids closer than half a tile step.
+
+    ``radius_km`` is half the longer step of the grid. Grids whose radii are
+    within a factor of two of each other share one distance join with cells of
+    that size; there are few such sizes between a street and a continent.
+    Without a radius (a corner lacks a coordinate) the count is 0.
+    """
+    steps = grid_summary(specs).select(
+        "grid_id", F.when(
+            F.col("step_x_km").isNotNull() & F.col("step_y_km").isNotNull(), F.greatest("step_x_km", "step_y_km") / 2
+        ).alias("radius_km"),
+    )
+    nodes = geo_grid(specs).join(steps, "grid_id").select("grid_id", "node_no", "lat", "lng", "radius_km")
+    points = venues.select("id", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng")).distinct()
+    size = F.ceil(F.log2("radius_km"))
+    sizes = [r["size"] for r in steps.where("radius_km > 0").select(size.alias("size")).distinct().collect()]
+    result = nodes.select("grid_id", "node_no", "radius_km").withColumn("n_venues", F.lit(0).cast("long"))
+    for power in sizes:
+        near = spatial.pairs_within(nodes.where(size == power), points, "radius_km",
+                                    cell_deg=spatial.default_cell_deg(2.0**power))
+        counts = near.groupBy("grid_id", "node_no", "radius_km").agg(F.count_distinct("id").alias("n_venues"))
+        result = result.union(counts)
+    return result.groupBy("grid_id", "node_no", "radius_km").agg(F.max("n_venues").alias("n_venues"))
+
+
 def _linspace(i, lo: float, hi: float, n: int):
     step = (hi - lo) / (n - 1)
     return F.when(i == n - 1, F.lit(hi)).otherwise(F.lit(lo) + i * F.lit(step))
