@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbanscope.operators import venue_history as H
 from urbanscope.operators import venue_table as V
 from urbanscope.session import new_work_dir
 from urbanscope.sources.tables import read_table
@@ -100,3 +101,17 @@ def running_avg_by_metro(spark: SparkSession, data_dir: str, states_path: str |
         "ingest_seq", "inserted_at", "closest_metro", "user_ratings_total"
     )
     return V.running_avg_by_metro(V.extend_avg_states(rows, path))
+
+
+def venue_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every venue's versions over repeated crawls, saved in the folder ``path``.
+
+    A later run with the same folder adds the sightings it does not have yet.
+    """
+    sightings = read_table(spark, data_dir, "venue_recrawls")
+    return H.extend_venue_history(sightings, path or new_work_dir(spark, "venue_history"))
+
+
+def review_growth_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metro station, how fast its venues gain reviews from crawl to crawl."""
+    return H.review_growth_by_metro(read_table(spark, data_dir, "venue_recrawls"))
