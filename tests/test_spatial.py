@@ -6,6 +6,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from urbanscope.functions.geo import geodesic_km, geodesic_sql
 from urbanscope.operators import places as P
@@ -18,6 +19,10 @@ DISTANCES = [
     ((60, 30), (60, 30.01795), 1.001610, 1e-6),
     ((59.934199, 30.324456), (59.9342802, 30.3350986), 0.595104, 1e-6),
     ((59.9342802, 30.3350986), (55.75222, 37.61556), 634.836496, 2e-3),
+    ((40.6, -73.8), (51.6, -0.5), 5551.759400, 1e-5),
+    ((0, 0), (90, 0), 10001.965729, 1e-5),
+    ((0, -170), (0, 100), 10018.754171, 1e-5),
+    ((-90, 0), (45, 120), 14986.910107, 1e-5),
 ]
 
 
@@ -28,6 +33,15 @@ def test_reference_distances(spark):
     for (_, _, km, tol), g in zip(DISTANCES, got):
         assert abs(g - km) <= tol, (km, g)
     assert got[0] == 0.0
+    assert got == [r[0] for r in df.select(geodesic_km("c", "d", "a", "b")).collect()]
+
+
+def test_short_and_long_lines_agree(spark):
+    # Along a meridian, the steps of a long line add up to the whole.
+    df = spark.range(-80, 80).select(F.col("id").cast("double").alias("a"))
+    steps = df.agg(F.sum(geodesic_km("a", 31.5, F.col("a") + 1, 31.5))).first()[0]
+    whole = df.limit(1).select(geodesic_km(-80.0, 31.5, 80.0, 31.5)).first()[0]
+    assert steps == pytest.approx(whole, rel=1e-9)
 
 
 def _places(spark, rows):

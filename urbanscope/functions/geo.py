@@ -1,14 +1,15 @@
 """WGS-84 geodesic distance as a Spark column expression.
 
-The distance is the straight chord between the two points on the WGS-84
-ellipsoid, bent into an arc whose radius is the ellipsoid's radius of
+Up to 1,000 km the distance is the straight chord between the two points on the
+WGS-84 ellipsoid, bent into an arc whose radius is the ellipsoid's radius of
 curvature at the midpoint in the direction of the line (Euler's formula).
-Against Vincenty's inverse solution the relative error stays below 1e-9 up
-to 500 km and below 1e-7 up to 1,400 km, which covers city and regional work;
-it is not meant for intercontinental pairs. The expression is closed-form
-built-in arithmetic, so it compiles into whole-stage code generation, runs
-in filters and join conditions, and gives exactly 0 for equal points. Every
-radius test in the library is strict (``d < r``).
+Its relative error stays below 1e-7 there. Longer lines are solved by Vincenty's
+inverse iteration, which holds 1e-9 up to 19,000 km; it does not settle for
+points on nearly opposite sides of the globe, whose distance may be off by
+some kilometres. The expression is built-in
+arithmetic, so it runs in filters and join conditions without Python, and it
+gives exactly 0 for equal points. Every radius test in the library is strict
+(``d < r``).
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ WGS84_E2 = WGS84_F * (2 - WGS84_F)
 KM_PER_DEG_LAT_MIN = 110.574
 KM_PER_DEG_LNG_EQUATOR = 111.320
 
+# Lines with a longer chord are solved by iteration; each step gains two to three digits.
+FAR_KM = 1000.0
+FAR_STEPS = 12
+
 
 def _as_col(x) -> Column:
     if isinstance(x, Column):
@@ -98,27 +103,92 @@ def _distance(r: Column) -> Column:
     return 2 * r["radius"] * F.asin(F.when(ratio > 1, F.lit(1.0)).otherwise(ratio))
 
 
-def geodesic_km(lat1, lng1, lat2, lng2) -> Column:
+def _great_ellipse(a: Column, b: Column, lam: Column) -> Column:
+    """The line between two points on the auxiliary sphere, ``lam`` apart in longitude there."""
+    def angles(v: Column) -> Column:
+        sin_sigma = F.sqrt(v["x"] * v["x"] + v["y"] * v["y"])
+        sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(v["x"] * F.cos(a["u"]) / sin_sigma)
+        return F.struct(
+            F.atan2(sin_sigma, v["z"]).alias("sigma"), sin_sigma.alias("sin_sigma"), v["z"].alias("cos_sigma"),
+            sin_alpha.alias("sin_alpha"), (1 - sin_alpha * sin_alpha).alias("cos2_alpha"),
+        )
+
+    def with_middle(v: Column) -> Column:
+        # The equator has no point nearest to a pole; any value serves there.
+        middle = v["cos_sigma"] - 2 * F.sin(a["u"]) * F.sin(b["u"]) / v["cos2_alpha"]
+        return v.withField("cos_2m", F.when(v["cos2_alpha"] < 1e-15, F.lit(0.0)).otherwise(middle))
+
+    parts = F.struct(
+        (F.cos(b["u"]) * F.sin(lam)).alias("x"),
+        (F.cos(a["u"]) * F.sin(b["u"]) - F.sin(a["u"]) * F.cos(b["u"]) * F.cos(lam)).alias("y"),
+        (F.sin(a["u"]) * F.sin(b["u"]) + F.cos(a["u"]) * F.cos(b["u"]) * F.cos(lam)).alias("z"),
+    )
+    return _let(_let(parts, angles), with_middle)
+
+
+def _far_km(p: Column) -> Column:
+    """Vincenty's inverse solution, from the lower point to the higher so that both ways agree."""
+    def point(phi: str, lam: str) -> Column:
+        return F.struct(F.atan((1 - WGS84_F) * F.tan(p[phi])).alias("u"), p[lam].alias("lam"))
+
+    def next_lam(a: Column, b: Column, v: Column) -> Column:
+        c = WGS84_F / 16 * v["cos2_alpha"] * (4 + WGS84_F * (4 - 3 * v["cos2_alpha"]))
+        bend = v["cos_2m"] + c * v["cos_sigma"] * (2 * v["cos_2m"] * v["cos_2m"] - 1)
+        return b["lam"] - a["lam"] + (1 - c) * WGS84_F * v["sin_alpha"] * (v["sigma"] + c * v["sin_sigma"] * bend)
+
+    def length(v: Column) -> Column:
+        polar2 = (1 - WGS84_F) ** 2
+        u2 = v["cos2_alpha"] * (1 - polar2) / polar2
+        scale = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
+        b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
+        m2 = v["cos_2m"] * v["cos_2m"]
+        bend = v["cos_2m"] + b / 4 * (
+            v["cos_sigma"] * (2 * m2 - 1)
+            - b / 6 * v["cos_2m"] * (4 * v["sin_sigma"] * v["sin_sigma"] - 3) * (4 * m2 - 3)
+        )
+        return WGS84_A_KM * (1 - WGS84_F) * scale * (v["sigma"] - b * v["sin_sigma"] * bend)
+
+    def solve(ends: Column) -> Column:
+        a, b = ends["a"], ends["b"]
+        lam = F.aggregate(
+            F.sequence(F.lit(1), F.lit(FAR_STEPS)), b["lam"] - a["lam"],
+            lambda lam, _: _let(_great_ellipse(a, b, lam), lambda v: next_lam(a, b, v)),
+        )
+        return _let(_great_ellipse(a, b, lam), length)
+
+    one, other = point("phi1", "lam1"), point("phi2", "lam2")
+    return _let(F.struct(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")), solve)
+
+
+def geodesic_km(lat1, lng1, lat2, lng2, within: float | None = None) -> Column:
     """The geodesic distance in km between two points, as one column.
 
     Points are given as column names, columns or numbers (degrees). A null
     coordinate gives a null distance; equal points give exactly 0, and
-    swapping the points gives the same value.
+    swapping the points gives the same value. Where only distances below
+    ``within`` km matter, naming it saves the planner the formula for long lines.
     """
+    near = within is not None and within <= FAR_KM
     p1, l1, p2, l2 = (_as_col(v) for v in (lat1, lng1, lat2, lng2))
     points = F.struct(
         F.radians(p1).alias("phi1"), F.radians(l1).alias("lam1"),
         F.radians(p2).alias("phi2"), F.radians(l2).alias("lam2"),
     )
+
+    def length(p: Column, a: Column) -> Column:
+        short = _let(_radius(a), _distance)
+        return short if near else F.when(a["chord"] > FAR_KM, _far_km(p)).otherwise(short)
+
     d = _let(points, lambda p: _let(
-        _chord_and_frame(p), lambda v: _let(_arc(v), lambda a: _let(_radius(a), _distance))
+        _chord_and_frame(p), lambda v: _let(_arc(v), lambda a: length(p, a))
     ))
     return d.cast("double")
 
 
-def with_geodesic_km(df: DataFrame, out: str, lat1, lng1, lat2, lng2) -> DataFrame:
+def with_geodesic_km(df: DataFrame, out: str, lat1, lng1, lat2, lng2,
+                     within: float | None = None) -> DataFrame:
     """Add column ``out`` = :func:`geodesic_km` of the two points."""
-    return df.withColumn(out, geodesic_km(lat1, lng1, lat2, lng2))
+    return df.withColumn(out, geodesic_km(lat1, lng1, lat2, lng2, within))
 
 
 def lat_margin_deg(radius_km: float) -> float:
@@ -163,7 +233,7 @@ def box_filter(lat: Column, lng: Column, centre_lat: float, centre_lng: float,
 
 
 def geodesic_sql(lat1: str, lng1: str, lat2: str, lng2: str, out: str, prefix: str = "_g") -> str:
-    """The same distance as :func:`geodesic_km`, as a DuckDB select-list fragment.
+    """The same distance as :func:`geodesic_km` up to 1,000 km, as a DuckDB select-list fragment.
 
     Each step is a named select item that later items reference (DuckDB
     resolves aliases defined earlier in the same select list), so reference

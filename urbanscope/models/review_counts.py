@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from urbanscope.models.features import split_column
 from urbanscope.operators import venues as V
+from urbanscope.operators.matching import latest_venues
 from urbanscope.operators.spatial import cell_of, default_cell_deg, has_point
 
 # What is known of a venue before anyone has rated it.
@@ -123,10 +124,7 @@ def venues_and_sites(sightings: DataFrame, nodes: DataFrame) -> DataFrame:
     Venues whose latest sighting has no review count are left out. ``kind`` tells
     ``venue`` from ``site``; a site's ``id`` is its grid and node number.
     """
-    latest = sightings.groupBy("id").agg(
-        F.max_by(F.struct("lat", "lng", "user_ratings_total"), F.struct("crawled_at", "crawl_seq")).alias("v")
-    ).select("id", "v.*")
-    venues = latest.withColumn("y", V.nan_to_null(F.col("user_ratings_total"))).where("y IS NOT NULL").select(
+    venues = latest_venues(sightings).withColumn("y", V.nan_to_null(F.col("user_ratings_total"))).where("y IS NOT NULL").select(
         F.lit("venue").alias("kind"), "id", "lat", "lng", "y", split_column("id").alias("split")
     )
     return venues.unionByName(nodes.select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanscope.functions.categories import remap_categories
 from urbanscope.functions.geo import geodesic_km
 from urbanscope.operators import spatial
 from urbanscope.operators.links import connected_groups
@@ -253,3 +254,34 @@ def station_catchment_overlap(venues: DataFrame, stations: DataFrame, radius_km:
         venues.select("id", "lat", "lng").distinct().join(shared, ["lat", "lng"])
         .groupBy("station_a", "station_b").agg(F.count_distinct("id").alias("n_venues"))
     )
+
+
+def enrich_cities(cities: dict[str, DataFrame]) -> DataFrame:
+    """The enriched places of several catalogues as one table with their ``city``.
+
+    An id listed twice counts as its first row. Every city is enriched on its
+    own, since stations of two cities may share a name.
+    """
+    tables = []
+    for city, places in cities.items():
+        first = places.groupBy("id").agg(
+            F.min_by(F.struct(*[c for c in places.columns if c != "id"]), "list_pos").alias("p")
+        ).select("id", "p.*")
+        tables.append(enrich_place_list(first).withColumn("city", F.lit(city)))
+    together = tables[0]
+    for table in tables[1:]:
+        together = together.unionByName(table)
+    return together
+
+
+def compare_cities(enriched: DataFrame) -> DataFrame:
+    """Per city and target category: places, mean distance to their station, mean similar places nearby.
+
+    ``enriched`` comes from :func:`enrich_cities`. A place counts once in every
+    target category that one of its slugs belongs to.
+    """
+    slugs = F.split("category_key", ", ")
+    return enriched.withColumn("category", F.explode(remap_categories(slugs))).groupBy("city", "category").agg(
+        F.count("*").alias("n_places"), F.avg("distance_to_subway_km").alias("avg_station_km"),
+        F.avg("similar_nearby").alias("avg_similar_nearby"),
+    )

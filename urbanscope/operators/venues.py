@@ -92,9 +92,10 @@ def drop_raw_columns(df: DataFrame, columns=RAW_RESPONSE_COLUMNS) -> DataFrame:
 
 
 def add_distance_to_center(df: DataFrame, centre=CLEANING_CENTRE,
-                           out: str = "distance_to_center_km") -> DataFrame:
+                           out: str = "distance_to_center_km",
+                           within: float | None = None) -> DataFrame:
     """Add the geodesic km from (lat, lng) to a fixed centre."""
-    return with_geodesic_km(df, out, "lat", "lng", centre[0], centre[1])
+    return with_geodesic_km(df, out, "lat", "lng", centre[0], centre[1], within)
 
 
 def within_center_radius(df: DataFrame, centre=CLEANING_CENTRE,
@@ -108,7 +109,7 @@ def within_center_radius(df: DataFrame, centre=CLEANING_CENTRE,
     if radius_km <= 0:
         return add_distance_to_center(df.limit(0), centre, out)
     boxed = df.filter(box_filter(F.col("lat"), F.col("lng"), centre[0], centre[1], radius_km))
-    return add_distance_to_center(boxed, centre, out).filter(F.col(out) < radius_km)
+    return add_distance_to_center(boxed, centre, out, radius_km).filter(F.col(out) < radius_km)
 
 
 def add_popularity_score(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from urbanscope.operators import places as P
 from urbanscope.operators.ordering import first_rows, number_rows
-from urbanscope.session import new_work_dir
+from urbanscope.session import new_work_dir, stored
 from urbanscope.sources import sinks
 from urbanscope.sources.tables import read_table
 
@@ -143,3 +143,9 @@ def station_catchment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of metro stations, the crawled venues within 1 km of both."""
     venues = read_table(spark, data_dir, "venue_crawl")
     return P.station_catchment_overlap(venues, P.metro_stations(_places(spark, data_dir)))
+
+
+def compare_cities(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Both cities side by side by target category; their enriched places are saved at ``path``."""
+    cities = {"spb": _places(spark, data_dir), "msk": read_table(spark, data_dir, "place_list_msk")}
+    return P.compare_cities(stored(P.enrich_cities(cities), "compare_cities", path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from urbanscope.functions import categories as C
 from urbanscope.functions.hours import with_opening_hours
 from urbanscope.operators import unified as U
-from urbanscope.operators import visits
+from urbanscope.operators import matching, visits
 from urbanscope.session import new_work_dir, stored
 from urbanscope.sources import sinks
 from urbanscope.sources.tables import read_table
@@ -90,3 +90,19 @@ def opening_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weekday and hour, how many unified places are open."""
     timetables = U.timetable_frequency(_details(spark, data_dir))
     return visits.opening_hours_coverage(timetables.withColumnRenamed("first_request_id", "timetable_id"))
+
+
+def merge_place_sources(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Unified places with the rating of the crawled venue that is the same place.
+
+    Saves the merged ``places`` as JSON Lines per city, and a ``report`` of merged
+    and other places per city, in the folder ``path``.
+    """
+    path = path or new_work_dir(spark, "merge_place_sources")
+    places = stored(U.unify_places(_details(spark, data_dir), keep=["city"]), "unified-places")
+    merged = stored(matching.merge_place_sources(places, read_table(spark, data_dir, "venue_recrawls")), "merged-places")
+    sinks.write_json_lines(merged, os.path.join(path, "places"), partition_by=["city"])
+    merged.groupBy("city").agg(
+        F.count("venue_id").alias("n_merged"), F.count_if(F.col("venue_id").isNull()).alias("n_not_merged")
+    ).write.parquet(os.path.join(path, "report"))
+    return merged.select(F.col("id_KudaGo").alias("place_id"), "title", "venue_id", "venue_rating", "venue_ratings_total")
