@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -12,10 +13,11 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from urbanscope.llm import hidden_markov
 from urbanscope.llm.common import staged
 from urbanscope.llm.compression_rules import compression_verdicts
 from urbanscope.llm.decontamination import benchmark_leaks, split_words
-from urbanscope.llm.hidden_markov import likelihoods
+from urbanscope.llm.hidden_markov import Chain, expected_counts, forward, likelihoods
 from urbanscope.llm.line_dedup import kept_lines
 from urbanscope.llm.near_duplicates import near_duplicates
 from urbanscope.llm.packing import pack_lengths, pack_pieces, token_pieces
@@ -223,6 +225,37 @@ def test_likelihoods_sum_word_shares(docs, rows):
         assert r["score"] < 0
 
 
+def test_forward_scores_sum_over_all_state_paths():
+    rng = np.random.default_rng(1)
+    chain = Chain(rng.dirichlet([1, 1, 1]), rng.dirichlet([1, 1, 1], 3), rng.dirichlet([1] * 4, 3))
+    sizes, symbols = np.array([1, 4, 2, 5]), rng.integers(0, 4, 12)
+    logs = forward(chain, symbols, sizes)[0]
+    starts = moves = 0.0
+    emissions = np.zeros((4, 3))
+    for log, text in zip(logs, np.split(symbols, np.cumsum(sizes)[:-1])):
+        paths = {}
+        for path in itertools.product(range(3), repeat=len(text)):
+            p = chain.start[path[0]] * np.prod([chain.move[a, b] for a, b in itertools.pairwise(path)])
+            paths[path] = p * np.prod([chain.emit[state, word] for state, word in zip(path, text)])
+        total = sum(paths.values())
+        assert log == pytest.approx(np.log(total))
+        for path, p in paths.items():
+            starts += np.eye(3)[path[0]] * p / total
+            moves += sum((np.outer(np.eye(3)[a], np.eye(3)[b]) for a, b in itertools.pairwise(path)), np.zeros((3, 3))) * p / total
+            np.add.at(emissions, (text, list(path)), p / total)
+    counts = expected_counts(chain, symbols, sizes)
+    assert np.allclose(counts[0], starts) and np.allclose(counts[1:4], moves) and np.allclose(counts[4:], emissions)
+
+
+def test_few_words_reach_the_driver(spark, monkeypatch):
+    counts = spark.range(1, 3001).selectExpr("id AS word", "CAST(id % 7 AS INT) AS ending", "id DIV 10 + 1 AS n")
+    whole = hidden_markov.read_lexicon(counts)
+    monkeypatch.setattr(hidden_markov, "COMMON", 500)
+    part = hidden_markov.read_lexicon(counts)
+    assert len(whole.hashes) == 3000 and 250 < len(part.hashes) <= 500
+    assert part.hashes.min() > 2000 and (part.tokens, part.distinct) == (whole.tokens, whole.distinct)
+
+
 def test_toxicity_held_out(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

@@ -3,9 +3,10 @@
 Latent states emit word classes: each frequent word is a class of its own, the
 others share classes by their ending. A word within a class has its smoothed
 share of the counts there, so every text has a proper probability, however
-large the vocabulary. Baum-Welch counts are summed across partitions, over
-growing, disjoint parts of the corpus that together cover all of it; the scaled
-forward recursion then gives the exact likelihood of whole texts.
+large the vocabulary. Baum-Welch counts are summed across partitions: short first
+rounds over parts of the corpus leave the random start behind, and a last round
+over all of it makes the model. The scaled forward recursion then gives the
+exact likelihood of whole texts.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATES = 8
 OWN_CLASSES = 4096  # frequent words that are classes of their own
 ENDINGS = 512  # classes of all other words
-COMMON = 200_000  # words whose counts every task holds; others are joined
-PARTS = (1, 1, 2, 4)  # eighths of the corpus in each Baum-Welch round
+COMMON = 200_000  # at most so many words' counts are held by every task; others are joined
+PARTS = (1, 1, 2, 16)  # sixteenths of the corpus in each Baum-Welch round
 END = b"\n"  # never a word
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 
@@ -93,7 +94,12 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 def read_lexicon(counts: DataFrame) -> Lexicon:
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    # Counts within a few percent of each other are common together or not at all.
+    size = F.floor(F.log2("n") * 16)
+    sizes = counts.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+    common = sizes["size"][sizes["count"].cumsum() <= COMMON]
+    top = counts.where(size >= (int(common.iloc[-1]) if len(common) else 1 << 20)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     own = np.where(np.arange(len(top)) < OWN_CLASSES, np.arange(len(top)), -1)
     sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
     rows, words = np.zeros(ENDINGS), np.zeros(ENDINGS)
@@ -166,16 +172,23 @@ def expected_counts(chain: Chain, symbols: np.ndarray, sizes: np.ndarray) -> np.
 
 
 def fit_chain(docs: DataFrame, text: str, order: str, lexicon: Lexicon) -> Chain:
-    """Baum-Welch over ``docs``; rows are dealt to rounds by the hash of ``order``."""
+    """Baum-Welch over ``docs``; the hash of ``order`` deals rows to the first rounds.
+
+    The counts of those rounds add up, and those of the last one, over all rows,
+    replace them.
+    """
     classes = OWN_CLASSES + ENDINGS
     rng = np.random.default_rng(3)
     chain = Chain(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.3 / STATES) + 0.7 * np.eye(STATES),
                   rng.dirichlet(np.full(classes, 5.0), STATES))
     total = np.zeros((1 + STATES + classes, STATES))
-    share = F.pmod(F.xxhash64(order), F.lit(sum(PARTS)))
+    share = F.pmod(F.xxhash64(order), F.lit(PARTS[-1]))
     known, low = docs.sparkSession.sparkContext.broadcast(vars(lexicon)), 0
     for size in PARTS:
-        part = docs.where((share >= low) & (share < low + size)).select(text)
+        if size == PARTS[-1]:
+            part, total = docs.select(text), np.zeros_like(total)
+        else:
+            part = docs.where((share >= low) & (share < low + size)).select(text)
         low += size
         rows = part.mapInArrow(_counter(known, vars(chain)), "part int, counts binary")
         summed = rows.groupBy("part").applyInPandas(_add, "part int, counts binary").collect()
