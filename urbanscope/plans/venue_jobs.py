@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanscope.operators import hotspots
 from urbanscope.operators import profile, venues
-from urbanscope.session import new_work_dir
+from urbanscope.session import new_work_dir, stored
 from urbanscope.sources import sinks
 from urbanscope.sources.tables import read_table
 
@@ -145,3 +146,16 @@ def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(new_work_dir(spark, "sink_json"), "json")
     sinks.write_json_lines(prepared, out)
     return sinks.read_json_lines(spark, out, prepared.schema)
+
+
+def venue_hotspots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Crawled venues with the hotspot they belong to.
+
+    Saves the ``venues``, and a ``report`` of every hotspot's centre and size, in
+    the folder ``path``.
+    """
+    path = path or new_work_dir(spark, "venue_hotspots")
+    crawl = read_table(spark, data_dir, "venue_crawl").select("id", "lat", "lng")
+    found = stored(hotspots.venue_hotspots(crawl), "", os.path.join(path, "venues"))
+    hotspots.hotspot_report(found).write.parquet(os.path.join(path, "report"))
+    return found.select("id", "role", "hotspot_id")
