@@ -146,24 +146,18 @@ def raw_food_venues(found: DataFrame, stations: DataFrame, radius_km: float = NE
     ``station``, ``lat`` and ``lng``. Adds the nearest station as ``['Name']`` (ties:
     the first by code point) with its distance, whether the venue sells
     takeaway, and how many other places closer than ``radius_km`` are museums,
-    galleries, malls and attractions or have the same search types. All counts
-    come from one join between distinct points. Without coordinates counts are
-    0 and the station is ``[]``.
+    galleries, malls and attractions or have the same search types. Without
+    coordinates counts are 0 and the station is ``[]``.
     """
     found = stored(found, "found-places")
     food = found.where(F.arrays_overlap("search_types", F.array(*map(F.lit, FOOD_TYPES))))
-    spots = ["lat", "lng", "search_types"]
-    right = found.where(spatial.has_point("lat", "lng")).groupBy(*spots).agg(F.count("*").alias("weight"))
-    near = spatial.pairs_within(
-        food.select(*spots).distinct(),
-        right.withColumnsRenamed({"lat": "r_lat", "lng": "r_lng", "search_types": "r_types"}), radius_km,
-    )
     same = "n_nearest_same_establishments"
-    counts = near.groupBy(*spots).agg(
-        *(F.sum(F.when(F.array_contains("r_types", kind), F.col("weight")).otherwise(0)).alias(name)
-          for name, kind in NEIGHBOUR_COUNTS.items()),
-        F.sum(F.when(F.col("r_types") == F.col("search_types"), F.col("weight")).otherwise(0)).alias(same),
+    kinds = found.where(F.arrays_overlap("search_types", F.array(*map(F.lit, NEIGHBOUR_COUNTS.values())))).groupBy("lat", "lng").agg(
+        *(F.count_if(F.array_contains("search_types", kind)).alias(name) for name, kind in NEIGHBOUR_COUNTS.items())
     )
+    counts = spatial.sums_within(food, kinds, radius_km, list(NEIGHBOUR_COUNTS))
+    alike = found.groupBy("search_types", "lat", "lng").agg(F.count("*").alias(same))
+    same_counts = spatial.sums_within(food, alike, radius_km, [same], keys=["search_types"])
     station = nearest_points(food, stations, "station").withColumnsRenamed(
         {"near_id": "station", "near_km": "closest_metro_km"}
     )
@@ -172,7 +166,8 @@ def raw_food_venues(found: DataFrame, stations: DataFrame, radius_km: float = NE
         """The count without the venue, which lies at its own point."""
         return F.coalesce(F.col(name) - itself.cast("long"), F.lit(0)).cast("long").alias(name)
 
-    return food.join(counts, spots, "left").join(station, ["lat", "lng"], "left").select(
+    counted = food.join(counts, ["lat", "lng"], "left").join(same_counts, ["search_types", "lat", "lng"], "left")
+    return counted.join(station, ["lat", "lng"], "left").select(
         "place_id", "name", "lat", "lng", "rating", "user_ratings_total",
         F.coalesce(F.concat(F.lit("['"), "station", F.lit("']")), F.lit("[]")).alias("closest_metro"),
         "closest_metro_km",
