@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanscope.operators.links import connected_groups
-from urbanscope.operators.spatial import has_point, pairs_within
+from urbanscope.operators.links import knot_cell, near_groups
+from urbanscope.operators.spatial import cell_of, has_point, pairs_within, sums_within
 from urbanscope.session import stored
 
 # Venues closer than this are neighbours, in km; with so many a venue is in the thick of it.
@@ -24,28 +24,32 @@ def venue_hotspots(venues: DataFrame, radius_km: float = NEIGHBOUR_KM, core: int
     others are ``alone``, as are venues without coordinates. An id with several
     rows stands at its southernmost, then westernmost point.
 
-    Venues at one point share their neighbours and are compared as one, so a
-    food court or a repeated address costs no more than a single venue.
+    Where more than ``core`` venues share a cell so small that all in it are
+    neighbours, they are core without comparing any. Only the others count
+    their neighbours, so crowded streets cost no more than their venues.
     """
     placed = stored(venues.groupBy("id").agg(
         F.coalesce(F.min(F.when(has_point("lat", "lng"), F.struct("lat", "lng"))), F.min(F.struct("lat", "lng"))).alias("p")
     ).select("id", "p.*"), "placed-venues")
-    points = placed.where(has_point("lat", "lng")).groupBy("lat", "lng").agg(F.min("id").alias("head"), F.count("*").alias("n"))
-    others = points.select(F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng"), F.col("head").alias("other"), "n")
-    near = stored(pairs_within(points.drop("n"), others, radius_km).select("head", "other", "n", "dist_km"), "near-points")
-    # Every point meets itself, which counts the venue among its own neighbours.
-    cores = stored(near.groupBy("head").agg(F.sum("n").alias("n")).where(F.col("n") > core).select("head"), "core-points")
-    to_core = near.join(cores.withColumnRenamed("head", "other"), "other")
-    groups = connected_groups(to_core.join(cores, "head", "left_semi"), "head", "other")
-    named = cores.join(groups.withColumnRenamed("id", "head"), "head", "left").select(
-        "head", F.coalesce("group_id", "head").alias("hotspot_id")
-    )
-    # The nearest core point of a core point is itself.
-    nearest = to_core.groupBy("head").agg(F.min(F.struct("dist_km", "other")).alias("c")).select(
-        F.col("head").alias("at"), F.col("c.other").alias("head")
-    )
-    roles = nearest.join(named, "head").select(
-        F.col("at").alias("head"), "hotspot_id", F.when(F.col("at") == F.col("head"), "core").otherwise("edge").alias("role")
+    cy, cx = cell_of(F.col("lat"), F.col("lng"), knot_cell(radius_km))
+    points = placed.where(has_point("lat", "lng")).groupBy("lat", "lng").agg(
+        F.min("id").alias("head"), F.count("*").alias("n")
+    ).withColumns({"cy": cy, "cx": cx})
+    cells = points.groupBy("cy", "cx").agg(F.sum("n").alias("in_cell"))
+    points = stored(points.join(cells.hint("merge"), ["cy", "cx"]).drop("cy", "cx"), "venue-points")
+    # A venue counts among its own neighbours here.
+    around = sums_within(points.where(F.col("in_cell") <= core), points.select("lat", "lng", "n"), radius_km, ["n"])
+    counted = stored(points.drop("n").join(around.hint("merge"), ["lat", "lng"], "left").select(
+        "head", "lat", "lng", ((F.col("in_cell") > core) | (F.col("n") > core)).alias("core")
+    ), "counted-points")
+    cores = counted.where("core").select("head", "lat", "lng")
+    named = stored(near_groups(cores, "head", radius_km).withColumnRenamed("group_id", "hotspot_id"), "hotspot-points")
+    nearest = pairs_within(
+        counted.where("NOT coalesce(core, false)").select("head", "lat", "lng"),
+        cores.select(F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng"), F.col("head").alias("other")), radius_km,
+    ).groupBy("head").agg(F.min(F.struct("dist_km", "other")).alias("c")).select(F.col("head").alias("at"), F.col("c.other").alias("head"))
+    roles = named.select("head", "hotspot_id", F.lit("core").alias("role")).union(
+        nearest.join(named, "head").select("at", "hotspot_id", F.lit("edge"))
     )
     found = points.join(roles, "head").select("lat", "lng", "role", "hotspot_id")
     return placed.join(found, ["lat", "lng"], "left").select(
