@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from urbanscope.models import chow_liu, features, naive_bayes
+from urbanscope.models import chow_liu, features, naive_bayes, scoring
 from urbanscope.plans import venue_jobs
 
 FEATS = features.FEATURES
@@ -304,3 +304,10 @@ def test_chunked_model_equals_single_broadcast(feature_table, monkeypatch, model
     monkeypatch.setattr(scoring, "MAX_MODEL_CELLS", 40 * (2 * len(FEATS) + 2))
     chunked = _predictions(model(feature_table))
     assert chunked == whole
+
+
+def test_work_is_dealt_out_by_its_amount(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "CELLS_PER_TASK", 1000)
+    rows = spark.range(100).coalesce(1)
+    assert scoring.dealt_out(rows, 95).rdd.getNumPartitions() == 10
+    assert scoring.dealt_out(rows, 1).rdd.getNumPartitions() == 1
