@@ -239,8 +239,7 @@ def test_codes_are_never_bucketed(spark):
 def test_chow_liu_tree_matches_brute_force(feature_table):
     import itertools
 
-    import pandas as pd
-
+    
     variables = FEATS + [LABEL]
     train = feature_table.filter("split = 'train'")
     pdf = pd.DataFrame([[r[v] for v in variables] for r in train.collect()], columns=variables)
@@ -311,3 +310,24 @@ def test_work_is_dealt_out_by_its_amount(spark, monkeypatch):
     rows = spark.range(100).coalesce(1)
     assert scoring.dealt_out(rows, 95).rdd.getNumPartitions() == 10
     assert scoring.dealt_out(rows, 1).rdd.getNumPartitions() == 1
+
+
+def test_few_classes_are_compared_exactly():
+    rng = np.random.default_rng(4)
+    x, mu = rng.integers(0, 40, (1100, 3)).astype(float), rng.integers(0, 40, (1500, 3)).astype(float)
+    mu[700:720], x[5] = mu[:20], np.nan  # ties across blocks, and a row without scores
+    labels, compared = np.arange(1500.0), []
+
+    def exact(rows, classes):
+        compared.append(len(rows))
+        return -((x[rows] - mu[classes]) ** 2).sum(axis=1)
+
+    pred, best = scoring.argmax_labels(
+        lambda r, c: 2 * x[r] @ mu[c].T - (mu[c] ** 2).sum(axis=1) - (x[r] ** 2).sum(axis=1)[:, None],
+        np.full(len(x), 1e-9), exact, labels,
+    )
+    scores = -((x[:, None] - mu[None]) ** 2).sum(axis=2)
+    known = np.arange(len(x)) != 5
+    assert (pred[known] == scores[known].argmax(axis=1)).all() and np.isnan(pred[5])
+    assert (best[known] == scores[known].max(axis=1)).all()
+    assert sum(compared) < 10 * len(x)

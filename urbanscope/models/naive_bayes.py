@@ -79,15 +79,26 @@ def gaussian_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABEL)
 
     def predict_chunk(m, pdf):
         x = pdf[cols].to_numpy(dtype=float)
-
-        def scores(lo, hi):
-            s = np.repeat(m["const"][None, lo:hi], len(x), axis=0)
+        # (x - mu)^2 multiplied out, so that matrix products score many classes at
+        # once. Distances from a middle value keep the rounding error small.
+        usable = np.isfinite(m["const"]) & np.isfinite(m["mu"]).all(axis=1) & np.isfinite(m["inv2var"]).all(axis=1)
+        middle = np.median(m["mu"][usable], axis=0) if usable.any() else np.zeros(len(cols))
+        z, mu = x - middle, np.where(usable[:, None], m["mu"] - middle, 0)
+        scale = np.where(usable[:, None], m["inv2var"], 0)
+        left = np.hstack([z * z, z])
+        right = np.hstack([-scale, 2 * scale * mu]).T
+        const = np.where(usable, m["const"] - (scale * mu * mu).sum(axis=1), -np.inf)
+        largest = ((np.abs(z) + np.abs(mu).max(axis=0)) ** 2 * scale.max(axis=0)).sum(axis=1)
+        slack = scoring.rounding_error(largest + np.abs(m["const"][usable]).max(initial=0), len(cols))
+
+        def exact(rows, classes):
+            s = m["const"][classes]
             for j in range(x.shape[1]):
-                d = x[:, j, None] - m["mu"][None, lo:hi, j]
-                s -= d * d * m["inv2var"][None, lo:hi, j]
+                d = x[rows, j] - m["mu"][classes, j]
+                s -= d * d * m["inv2var"][classes, j]
             return s
 
-        return argmax_labels(scores, m["labels"], len(x), with_scores=True)
+        return argmax_labels(lambda r, c: left[r] @ right[:, c] + const[c], slack, exact, m["labels"])
 
     return predict_with_models(features, label, cols, models, predict_chunk)
 
@@ -125,13 +136,19 @@ def multinomial_nb(features: DataFrame, feature_cols=FEATURES, label: str = LABE
         if (x < 0).any():
             raise ValueError("multinomial naive Bayes needs non-negative features")
 
-        def scores(lo, hi):
-            s = np.repeat(m["prior"][None, lo:hi], len(x), axis=0)
+        usable = np.isfinite(m["prior"]) & np.isfinite(m["theta"]).all(axis=1)
+        theta = np.where(usable[:, None], m["theta"], 0)
+        prior = np.where(usable, m["prior"], -np.inf)
+        largest = x @ np.abs(theta).max(axis=0) + np.abs(m["prior"][usable]).max(initial=0)
+
+        def exact(rows, classes):
+            s = m["prior"][classes]
             for j in range(x.shape[1]):
-                s += x[:, j, None] * m["theta"][None, lo:hi, j]
+                s += x[rows, j] * m["theta"][classes, j]
             return s
 
-        return argmax_labels(scores, m["labels"], len(x), with_scores=True)
+        return argmax_labels(lambda r, c: x[r] @ theta.T[:, c] + prior[c],
+                             scoring.rounding_error(largest, len(cols)), exact, m["labels"])
 
     return predict_with_models(features, label, cols, models, predict_chunk)
 
