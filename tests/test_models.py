@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from urbanscope.models import chow_liu, features, naive_bayes, scoring
@@ -239,7 +240,8 @@ def test_codes_are_never_bucketed(spark):
 def test_chow_liu_tree_matches_brute_force(feature_table):
     import itertools
 
-    
+    import pandas as pd
+
     variables = FEATS + [LABEL]
     train = feature_table.filter("split = 'train'")
     pdf = pd.DataFrame([[r[v] for v in variables] for r in train.collect()], columns=variables)
@@ -331,3 +333,14 @@ def test_few_classes_are_compared_exactly():
     assert (pred[known] == scores[known].argmax(axis=1)).all() and np.isnan(pred[5])
     assert (best[known] == scores[known].max(axis=1)).all()
     assert sum(compared) < 10 * len(x)
+
+
+def test_equal_evidence_is_scored_once(spark, monkeypatch):
+    rows = [(str(i), "train", float(i % 3), float(i % 2)) for i in range(60)] + [("t", "test", 1.0, 0.0)]
+    df = spark.createDataFrame(rows, "id string, split string, y double, price_level double")
+    scored, means = [], chow_liu.posterior_means
+    monkeypatch.setattr(chow_liu, "posterior_means", lambda f, labels, n: scored.append(n) or means(f, labels, n))
+    monkeypatch.setattr(chow_liu, "predict_test_rows", lambda data, label, columns, predict, n: predict)
+    predict = chow_liu.chow_liu_predict(df, "y", ["price_level"], ["price_level"])
+    found = predict(pd.DataFrame({"_k_price_level": ["0.0", "1.0"] * 50}))
+    assert scored == [2] and len(found) == 100 and len(set(found)) <= 2
