@@ -40,7 +40,30 @@ def distances(left: list[tuple], right: list[tuple]) -> dict[tuple, float]:
     found = con.execute(f"""
         SELECT i, j, d FROM (SELECT a.i, b.i AS j, {geodesic_sql('a.lat', 'a.lng', 'b.lat', 'b.lng', 'd')}
                              FROM a, b)""").fetchall()
-    return {(i, j): d for i, j, d in found if d is not None and not math.isnan(d)}
+    a, b = ({row[0]: row[1:3] for row in rows} for rows in (left, right))
+    return {(i, j): long_line_km(*a[i], *b[j]) if d > 1000 else d  # the SQL formula holds up to 1,000 km
+            for i, j, d in found if d is not None and not math.isnan(d)}
+
+
+def long_line_km(lat: float, lng: float, other_lat: float, other_lng: float) -> float:
+    """The WGS-84 geodesic by Vincenty's inverse formula, for points that are not nearly opposite."""
+    f, axis = 1 / 298.257223563, 6378.137
+    u, v = (math.atan((1 - f) * math.tan(math.radians(x))) for x in (lat, other_lat))
+    apart = lam = math.remainder(math.radians(other_lng - lng), 2 * math.pi)
+    for _ in range(50):
+        east = math.cos(v) * math.sin(lam)
+        north = math.cos(u) * math.sin(v) - math.sin(u) * math.cos(v) * math.cos(lam)
+        sin_s, cos_s = math.hypot(east, north), math.sin(u) * math.sin(v) + math.cos(u) * math.cos(v) * math.cos(lam)
+        sigma, sin_a = math.atan2(sin_s, cos_s), math.cos(u) * east / sin_s
+        cos2_a = 1 - sin_a**2
+        mid = cos_s - 2 * math.sin(u) * math.sin(v) / cos2_a if cos2_a > 1e-15 else 0.0
+        c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
+        lam = apart + (1 - c) * f * sin_a * (sigma + c * sin_s * (mid + c * cos_s * (2 * mid**2 - 1)))
+    k = cos2_a * (1 / (1 - f) ** 2 - 1)
+    big = 1 + k / 16384 * (4096 + k * (-768 + k * (320 - 175 * k)))
+    small = k / 1024 * (256 + k * (-128 + k * (74 - 47 * k)))
+    bend = cos_s * (2 * mid**2 - 1) - small / 6 * mid * (4 * sin_s**2 - 3) * (4 * mid**2 - 3)
+    return axis * (1 - f) * big * (sigma - small * sin_s * (mid + small / 4 * bend))
 
 
 def is_open_at(hours: dict | None, weekday: int, clock: int) -> bool:
